@@ -31,13 +31,10 @@ def heavy_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
 
     Counting per key aggregates partially on every map task, so even a key
     holding a third of the rows adds one row per task to the shuffle. The
-    total is summed from the same per-key counts (their shuffle is reused) and
-    comes back as a one-row broadcast, not through a window that would need
-    a single task.
+    total is a scalar subquery over the same per-key counts (their shuffle is
+    reused), so no join and no single-task window is needed.
     """
-    counts = (df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-              .withColumn("__all", F.lit(1)))
-    total = counts.groupBy("__all").agg(F.sum("rows").alias("total"))
-    return (counts.join(F.broadcast(total), "__all")
-            .select(key, (F.col("rows") / F.col("total")).alias("share_estimate"))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.sum("rows")).scalar()
+    return (counts.select(key, (F.col("rows") / total).alias("share_estimate"))
             .where(F.col("share_estimate") >= min_share))
