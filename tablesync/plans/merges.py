@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablesync.operators.audit import observed
 from tablesync.operators.upsert import MergeSpec, MergeStats, empty_target, upsert
 from tablesync.sources.versions import Version, VersionedTable
 
@@ -38,8 +39,9 @@ def merge_into(target: VersionedTable, source: DataFrame, spec: MergeSpec,
     outcome = upsert(base, source, spec, on_conflict="keep")
     if outcome.stats.rejected:
         return RunResult(0, outcome.stats, "rejected", outcome.stats.target_rows, None)
-    version = target.publish(outcome.table)
-    return RunResult(0, outcome.stats, "ok", outcome.stats.result_rows, version)
+    counted, written = observed(outcome.table, f"published_{spec.name}")
+    version = target.publish(counted)
+    return RunResult(0, outcome.stats, "ok", int(written.get["rows"]), version)
 
 
 def repeated_merges(target: VersionedTable, source: DataFrame, spec: MergeSpec, runs: int,
