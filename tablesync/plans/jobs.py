@@ -402,6 +402,11 @@ def employee_lookup_misses(spark: SparkSession, root: str) -> DataFrame:
     return reports.employee_lookup_misses(src["employment"], src["office_location"], src["designation"])
 
 
+def employee_rehire_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Employee feed rows sharing an id with another staff record (rehires)."""
+    return reports.employee_id_conflicts(_extract(spark, root, "employees"))
+
+
 def stale_target_links(spark: SparkSession, root: str) -> DataFrame:
     """Inventory link rows the current feed no longer refreshes."""
     src = Sources(spark, root)

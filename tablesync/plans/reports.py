@@ -184,3 +184,14 @@ def provision_missing_users(employees: DataFrame, users: DataFrame) -> DataFrame
                   .select("employee_id", "__u.full_name", "__u.official_email"))
     new = candidates.join(users.select("employee_id"), "employee_id", "left_anti")
     return users.select("employee_id", "full_name", "official_email").unionByName(new)
+
+
+def employee_id_conflicts(employees: DataFrame) -> DataFrame:
+    """Feed rows whose employee id is held by several staff records, with the id's record count.
+
+    Such ids make every merge after the first one reject: the stored row then
+    matches each of the records.
+    """
+    counts = (employees.where(F.col("employee_id").isNotNull()).groupBy("employee_id")
+              .agg(F.count(F.lit(1)).alias("records")).where(F.col("records") >= 2))
+    return employees.join(counts, "employee_id", "inner")
