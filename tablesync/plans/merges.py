@@ -12,7 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesync.operators.audit import observed
-from tablesync.operators.upsert import MergeSpec, MergeStats, empty_target, upsert
+from tablesync.operators.upsert import (
+    MergeSpec,
+    MergeStats,
+    conflicting_target_rows,
+    empty_target,
+    upsert,
+)
 from tablesync.sources.versions import Version, VersionedTable
 
 
@@ -23,6 +29,19 @@ class RunResult:
     status: str
     target_rows: int
     version: Version | None
+    rejected_keys: Version | None = None
+
+
+def report_rejected_keys(target: VersionedTable, base: DataFrame, source: DataFrame,
+                         spec: MergeSpec) -> Version:
+    """Publish the target rows that met several source rows, beside the target, and return it.
+
+    The report is a table (stored keys and match counts), never collected, so
+    even a merge where every key conflicts reports them all.
+    """
+    keys = [t for t, _ in spec.keys]
+    report = VersionedTable(target.spark, f"{target.root}_rejected")
+    return report.publish(conflicting_target_rows(base, source, spec, show=keys))
 
 
 def merge_into(target: VersionedTable, source: DataFrame, spec: MergeSpec,
@@ -38,7 +57,8 @@ def merge_into(target: VersionedTable, source: DataFrame, spec: MergeSpec,
         base = initial if initial is not None else empty_target(spark, spec)
     outcome = upsert(base, source, spec, on_conflict="keep")
     if outcome.stats.rejected:
-        return RunResult(0, outcome.stats, "rejected", outcome.stats.target_rows, None)
+        rejected = report_rejected_keys(target, base, source, spec)
+        return RunResult(0, outcome.stats, "rejected", outcome.stats.target_rows, None, rejected)
     counted, written = observed(outcome.table, f"published_{spec.name}")
     version = target.publish(counted)
     return RunResult(0, outcome.stats, "ok", int(written.get["rows"]), version)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
 from compare import data_dir
 
+from tablesync.cli import CycleRunning, TargetLock
 from tablesync.plans import jobs
 from tablesync.plans.pipelines import SyncLayout, sync_corporate, sync_cycle, sync_customers
 from tablesync.plans.feeds import merge_spec
+from tablesync.sources.staging import StagingFailed
 from tablesync.sources.tables import Sources
+from tablesync.sources.versions import VersionedTable
 
 
 def audit(df):
@@ -34,6 +38,9 @@ def test_rejected_link_merge_skips_the_later_merges(spark, work):
         assert rows["billing_customers"].status == rows["employees"].status == "skipped"
         layout = SyncLayout(spark, work)
         assert layout.target(merge_spec("billing_customers")).latest() is None
+        links = layout.target(merge_spec("customer_links"))
+        report = VersionedTable(spark, f"{links.root}_rejected").read()
+        assert report.count() == guard.count()
     else:
         assert {r.status for r in rows.values()} == {"ok"}
 
@@ -72,3 +79,21 @@ def test_a_stopped_cycle_resumes_without_merging_twice(spark, work):
     layout = SyncLayout(spark, f"{work}/a")
     for feed in ("customer_links", "billing_customers", "employees", "survey"):
         assert len(layout.target(merge_spec(feed)).complete_versions()) == 1
+
+
+def test_a_failed_staging_write_fails_before_any_merge(spark, work):
+    # The target root is a plain file, so no staging snapshot can be written below it.
+    fs_path = spark._jvm.org.apache.hadoop.fs.Path(f"{work}/blocked")
+    fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.create(fs_path).close()
+    with pytest.raises(StagingFailed):
+        sync_corporate(spark, data_dir("sf0.001"), f"{work}/blocked")
+
+
+def test_the_target_lock_admits_one_cycle(spark, work):
+    with TargetLock(spark, work):
+        with pytest.raises(CycleRunning):
+            with TargetLock(spark, work):
+                pass
+    with TargetLock(spark, work):
+        pass
