@@ -49,21 +49,23 @@ class VersionedTable:
         return self._path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def versions(self) -> list[Version]:
-        """All version folders, complete or not, in version order."""
+        """All version folders, complete or not, in version order.
+
+        Two listing calls whatever the number of versions: the folders, and
+        one glob for their commit markers.
+        """
         fs = self._fs()
         root = self._path(self.root)
         if not fs.exists(root):
             return []
+        markers = fs.globStatus(self._path(f"{self.root}/v*/_SUCCESS")) or []
+        done = {m.getPath().getParent().getName() for m in markers}
         found = []
         for status in fs.listStatus(root):
-            if not status.isDirectory():
-                continue
             name = status.getPath().getName()
             m = _VERSION_DIR.match(name)
-            if m:
-                path = f"{self.root}/{name}"
-                done = fs.exists(self._path(f"{path}/_SUCCESS"))
-                found.append(Version(int(m.group(1)), path, done, m.group(2)))
+            if m and status.isDirectory():
+                found.append(Version(int(m.group(1)), f"{self.root}/{name}", name in done, m.group(2)))
         return sorted(found, key=lambda v: (v.number, not v.complete, v.path))
 
     def complete_versions(self) -> list[Version]:
