@@ -242,13 +242,20 @@ class MergeOutcome:
 
 
 def upsert(target: DataFrame, source: DataFrame, spec: MergeSpec,
-           on_conflict: str = "raise") -> MergeOutcome:
+           on_conflict: str = "raise", empty_target_rows: int | None = None) -> MergeOutcome:
     """Merge ``source`` into ``target`` under the rules of this module.
 
     The guard runs first, as one small job. On a conflict, ``on_conflict="raise"``
     raises ``MergeRejected`` and ``"keep"`` returns the target unchanged; in
     neither case is anything written. The returned table is lazy.
+
+    A caller that knows the target is empty may pass the source's row count as
+    ``empty_target_rows``: nothing can match or conflict then, so the guard job
+    is skipped and every source row counts as inserted.
     """
+    if empty_target_rows is not None:
+        stats = MergeStats(0, empty_target_rows, 0, 0, 0, empty_target_rows)
+        return MergeOutcome(apply_merge(target, source, spec), stats)
     stats = merge_stats(target, source, spec)
     if stats.rejected:
         if on_conflict == "raise":

@@ -158,18 +158,22 @@ def truncate_varchar(spark: SparkSession, root: str) -> DataFrame:
 
 # -- merges -----------------------------------------------------------------------------------
 
-def _staged_extract(spark: SparkSession, root: str, feed: str, work: str) -> DataFrame:
+def _staged(spark: SparkSession, root: str, feed: str, work: str):
     staging = VersionedTable(spark, f"{work}/_staging/{feed}", FEED_SCHEMAS[feed])
-    return stage(_extract(spark, root, feed), staging).table
+    return stage(_extract(spark, root, feed), staging)
+
+
+def _staged_extract(spark: SparkSession, root: str, feed: str, work: str) -> DataFrame:
+    return _staged(spark, root, feed, work).table
 
 
 def _twice(spark: SparkSession, root: str, feed: str, work: str | None, **spec_options) -> DataFrame:
     """Stage the feed once, merge it twice into an empty target, return the final target."""
     work = work or scratch_dir(spark, f"merge-{feed}")
-    source = _staged_extract(spark, root, feed, work)
+    staged = _staged(spark, root, feed, work)
     spec = feeds.merge_spec(feed, **spec_options)
     target = VersionedTable(spark, f"{work}/{feed}", spec.target_schema)
-    repeated_merges(target, source, spec, runs=2)
+    repeated_merges(target, staged.table, spec, runs=2, source_rows=staged.staged)
     return current_target(spark, target, spec)
 
 
@@ -274,10 +278,10 @@ def target_version_diff(spark: SparkSession, root: str, work: str | None = None)
 def repeat_sync_growth(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Five corporate customer merges on unchanged sources: how the target grows per run."""
     work = work or scratch_dir(spark, "repeat-corporate")
-    source = _staged_extract(spark, root, "corporate_customers", work)
+    staged = _staged(spark, root, "corporate_customers", work)
     spec = feeds.merge_spec("corporate_customers")
     target = VersionedTable(spark, f"{work}/corporate_customers", spec.target_schema)
-    results = repeated_merges(target, source, spec, runs=5)
+    results = repeated_merges(target, staged.table, spec, runs=5, source_rows=staged.staged)
     rows = [(r.run, 0 if r.stats.rejected else r.stats.inserted,
              0 if r.stats.rejected else r.stats.updated, r.target_rows, r.status) for r in results]
     return spark.createDataFrame(rows, "run int, inserted bigint, updated bigint, target_rows bigint, "

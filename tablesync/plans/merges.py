@@ -45,17 +45,21 @@ def report_rejected_keys(target: VersionedTable, base: DataFrame, source: DataFr
 
 
 def merge_into(target: VersionedTable, source: DataFrame, spec: MergeSpec,
-               initial: DataFrame | None = None) -> RunResult:
+               initial: DataFrame | None = None, source_rows: int | None = None) -> RunResult:
     """One merge of ``source`` into the target's current version, published if accepted.
 
     ``initial`` is the target's state before its first published version
-    (default: empty).
+    (default: empty). ``source_rows``, the staged row count, lets a merge into
+    an empty target skip its guard job.
     """
     spark = source.sparkSession
     base = target.read()
+    empty_rows = None
     if base is None:
         base = initial if initial is not None else empty_target(spark, spec)
-    outcome = upsert(base, source, spec, on_conflict="keep")
+        if initial is None and source_rows is not None and not spec.dedupe:
+            empty_rows = source_rows
+    outcome = upsert(base, source, spec, on_conflict="keep", empty_target_rows=empty_rows)
     if outcome.stats.rejected:
         rejected = report_rejected_keys(target, base, source, spec)
         return RunResult(0, outcome.stats, "rejected", outcome.stats.target_rows, None, rejected)
@@ -65,11 +69,12 @@ def merge_into(target: VersionedTable, source: DataFrame, spec: MergeSpec,
 
 
 def repeated_merges(target: VersionedTable, source: DataFrame, spec: MergeSpec, runs: int,
-                    initial: DataFrame | None = None) -> list[RunResult]:
+                    initial: DataFrame | None = None,
+                    source_rows: int | None = None) -> list[RunResult]:
     """Merge the same staged ``source`` ``runs`` times, each into the previous result."""
     results = []
     for run in range(1, runs + 1):
-        r = merge_into(target, source, spec, initial)
+        r = merge_into(target, source, spec, initial, source_rows)
         r.run = run
         results.append(r)
     return results
