@@ -39,6 +39,13 @@ def compare_form(c: Column, data_type: T.DataType, mode: KeyCompare | str) -> Co
     return F.collate(trimmed, "UTF8_LCASE")
 
 
+# Upper-case letters whose full lower-case mapping (used by ``lower``) differs from the simple,
+# one-code-point mapping: capital sigma (full: final sigma at a word's end) and capital I with
+# dot above (full: two code points). Each maps to its simple lower-case form first.
+SIMPLE_LOWER_FIRST = ("\u03a3\u0130", "\u03c3\u0069")
+
+
 def folded_text(c: Column) -> Column:
-    """Trailing spaces removed and lower-cased: the readable form of a caseless key."""
-    return F.lower(F.rtrim(c))
+    """Trailing spaces removed and lower-cased by simple (code point by code point) case mapping."""
+    upper, lower = SIMPLE_LOWER_FIRST
+    return F.lower(F.translate(F.rtrim(c), upper, lower))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
+from tablesync.functions.keys import KeyCompare
 from tablesync.operators.upsert import MergeSpec, same_name_assignments, upsert
 from tablesync.schemas import schema_of
 
@@ -18,16 +21,17 @@ keys = st.sampled_from(["a", "a ", "A", " a", "b", "b  ", None])
 row = st.tuples(keys, st.sampled_from(["x", "y", None]))
 
 
-def brute_force(target, source):
+def brute_force(target, source, fold=lambda k: k, keep_key=False):
     """The merge rules written out row by row: None when the merge is rejected."""
     def match(t, s):
-        return t[0] is not None and s[0] is not None and t[0].rstrip(" ") == s[0].rstrip(" ")
+        return (t[0] is not None and s[0] is not None
+                and fold(t[0].rstrip(" ")) == fold(s[0].rstrip(" ")))
     out = []
     for t in target:
         hits = [s for s in source if match(t, s)]
         if len(hits) > 1:
             return None
-        out.append(hits[0] if hits else t)
+        out.append(((t[0], hits[0][1]) if keep_key else hits[0]) if hits else t)
     out += [s for s in source if not any(match(t, s) for t in target)]
     return out
 
@@ -56,3 +60,15 @@ def test_rerun_with_unique_trimmed_keys_changes_nothing(spark, source):
     stored = spark.createDataFrame(first.collect(), KV)
     second = upsert(stored, s, spec()).table
     assert sorted(map(tuple, second.collect())) == sorted(map(tuple, stored.collect()))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(row, max_size=5), st.lists(row, max_size=5))
+def test_caseless_upsert_equals_brute_force(spark, target, source):
+    caseless = MergeSpec(KV, [("k", "k")], {"v": F.col("v")}, same_name_assignments(KV),
+                         KeyCompare.RTRIM_CASELESS)
+    out = upsert(spark.createDataFrame(target, KV), spark.createDataFrame(source, KV), caseless,
+                 on_conflict="keep")
+    want = brute_force(target, source, fold=str.lower, keep_key=True)
+    got = sorted(map(tuple, out.table.collect()), key=repr)
+    assert got == sorted(target if want is None else want, key=repr)
