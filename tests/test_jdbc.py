@@ -36,3 +36,12 @@ def test_source_query_filters_in_the_database(spark):
                           key="company_id", num_partitions=3)
     assert out.columns == ["company_id", "status"]
     assert sorted(r.company_id for r in out.collect()) == sorted(r[0] for r in ROWS if r[2] == 1)
+
+
+def test_numeric_bounds_split_the_read(spark):
+    rows = [(i, f"name {i}") for i in range(100)]
+    url = _database(spark, rows, "id bigint, name string", "name")
+    out = jdbc.read_query(spark, url, "SELECT id, name FROM clients", partition_column="id",
+                          lower_bound=0, upper_bound=100, num_partitions=4)
+    assert out.rdd.getNumPartitions() == 4
+    assert sorted(map(tuple, out.collect())) == rows
