@@ -241,13 +241,15 @@ def merge_customer_links_deduped(spark: SparkSession, root: str, work: str | Non
 
 
 def publish_target(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """The customer-link merge result, read back from its newest published version."""
+    """The customer-link merge result, read back from the target's newest complete version.
+
+    The inventory table becomes version 1 and the merge result version 2; a
+    rejected merge publishes nothing, so version 1 stays the newest.
+    """
     src, source, spec, target = _links_into_inventory(spark, root, work)
-    initial = src["inv_customer_link"]
-    target.publish(initial)
-    outcome = upsert(target.read(), source, spec, on_conflict="keep")
-    version = target.publish(outcome.table)
-    return target.read(version)
+    target.publish(src["inv_customer_link"])
+    merge_into(target, source, spec)
+    return target.read()
 
 
 def upsert_multi_match_guard(spark: SparkSession, root: str) -> DataFrame:
