@@ -123,10 +123,11 @@ def prepare_target(target: DataFrame, spec: MergeSpec) -> DataFrame:
 
 
 def prepare_source(source: DataFrame, spec: MergeSpec) -> DataFrame:
-    """Source rows reduced to comparison keys and the evaluated assignments.
+    """Source rows as stored plus their comparison keys (one row per key with ``dedupe``).
 
-    Assignments only read source columns, so they are computed before any
-    shuffle and the join moves finished values.
+    Assignments are evaluated only after the joins, on these same columns, so
+    the update and the insert branch read one identical source subtree and
+    Spark shuffles the source once for both.
     """
     types = {f.name: f.dataType for f in source.schema.fields}
     keys = []
@@ -135,17 +136,20 @@ def prepare_source(source: DataFrame, spec: MergeSpec) -> DataFrame:
         if spec.source_key is not None:
             c = spec.source_key(c)
         keys.append(compare_form(c, types[s], spec.compare).alias(k))
-    target_types = {f.name: f.dataType for f in spec.target_schema.fields}
-    upd = [spec.update[c].cast(target_types[c]).alias(f"__u_{c}") for c in spec.columns
-           if c in spec.update]
-    ins = [(spec.insert[c].cast(target_types[c]) if c in spec.insert
-            else F.lit(None).cast(target_types[c])).alias(f"__i_{c}") for c in spec.columns]
-    prepared = source.select(*keys, *upd, *ins)
+    prepared = source.select(*keys, *[F.col(c) for c in source.columns])
     if spec.dedupe:
         prepared = _one_row_per_key(prepared, _key_names(spec))
     return prepared
 
 
+def _assigned(spec: MergeSpec, assignments: Mapping[str, Column], prefix: str = "") -> list[Column]:
+    """``assignments`` evaluated over source columns, cast to the target types, in target order."""
+    types = {f.name: f.dataType for f in spec.target_schema.fields}
+    return [(assignments[c].cast(types[c]) if c in assignments else F.lit(None).cast(types[c]))
+            .alias(f"{prefix}{c}") for c in spec.columns
+            if prefix == "" or c in assignments]
+
+
 def _one_row_per_key(prepared: DataFrame, key_names: list[str]) -> DataFrame:
     """Keep one whole source row per non-NULL key; NULL-key rows all stay.
 
@@ -212,13 +216,11 @@ def apply_merge(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFr
 
     target_keys = t_keyed.select(*names).distinct().withColumn("__in_target", F.lit(True))
     marked = s_keyed.join(target_keys, names, "left")
-    insert_cols = [F.col(f"__i_{c}").alias(c) for c in spec.columns]
-    inserted = (marked.where(F.col("__in_target").isNull()).select(*insert_cols)
-                .unionByName(s_null.select(*insert_cols)))
+    inserted = (marked.where(F.col("__in_target").isNull()).select(*_assigned(spec, spec.insert))
+                .unionByName(s_null.select(*_assigned(spec, spec.insert))))
 
-    updated_cols = [c for c in spec.columns if c in spec.update]
     hits = (marked.where(F.col("__in_target"))
-            .select(*names, *[f"__u_{c}" for c in updated_cols], F.lit(True).alias("__hit")))
+            .select(*names, *_assigned(spec, spec.update, "__u_"), F.lit(True).alias("__hit")))
     refreshed = t_keyed.join(hits, names, "left").select(*[
         (F.when(F.col("__hit"), F.col(f"__u_{c}")).otherwise(F.col(c)) if c in spec.update
          else F.col(c)).alias(c)
