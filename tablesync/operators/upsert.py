@@ -31,7 +31,7 @@ tables, where every key appears at most once per side.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -165,6 +165,12 @@ def _one_row_per_key(prepared: DataFrame, key_names: list[str]) -> DataFrame:
     return kept.unionByName(nulls)
 
 
+def dedupe_source(source: DataFrame, spec: MergeSpec) -> DataFrame:
+    """The source reduced to one row per compared key (NULL-key rows all kept), as stored."""
+    prepared = prepare_source(source, replace(spec, dedupe=False))
+    return _one_row_per_key(prepared, _key_names(spec)).select(*source.columns)
+
+
 def key_counts(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
     """Rows per comparison key on each side, full-outer joined on the key.
 

@@ -7,7 +7,7 @@ from its published files, which also cuts the lineage between runs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ from tablesync.operators.upsert import (
     MergeSpec,
     MergeStats,
     conflicting_target_rows,
+    dedupe_source,
     empty_target,
     upsert,
 )
@@ -68,10 +69,25 @@ def merge_into(target: VersionedTable, source: DataFrame, spec: MergeSpec,
     return RunResult(0, outcome.stats, "ok", int(written.get["rows"]), version)
 
 
+def pin_deduplicated(target: VersionedTable, source: DataFrame,
+                     spec: MergeSpec) -> tuple[DataFrame, MergeSpec]:
+    """Write the one-row-per-key source once, beside the target, for repeated use.
+
+    The guard and the merge of every run then read the same reduced snapshot
+    instead of sorting the source again each time.
+    """
+    if not spec.dedupe:
+        return source, spec
+    pinned = VersionedTable(target.spark, f"{target.root}_deduplicated_source")
+    version = pinned.publish(dedupe_source(source, spec))
+    return pinned.read(version), replace(spec, dedupe=False)
+
+
 def repeated_merges(target: VersionedTable, source: DataFrame, spec: MergeSpec, runs: int,
                     initial: DataFrame | None = None,
                     source_rows: int | None = None) -> list[RunResult]:
     """Merge the same staged ``source`` ``runs`` times, each into the previous result."""
+    source, spec = pin_deduplicated(target, source, spec) if runs > 1 else (source, spec)
     results = []
     for run in range(1, runs + 1):
         r = merge_into(target, source, spec, initial, source_rows)
