@@ -84,23 +84,23 @@ def balance(chances: list[float], sizes: list[float], rng: random.Random) -> lis
 
 
 def land(chances: list[float], sizes: list[float]) -> list[float]:
-    """Settle the last undecided documents so that the words taken come nearest to the balance.
+    """Round the last undecided documents, then make up for what that takes from the balance.
 
-    A few decided documents, spread over the order given, are opened again, so that
-    short ones can make up for a long one that has to be taken whole or not at all.
+    As long as it brings the words taken nearer to what was due, the one decision
+    that does so best is reversed, at most ``LANDING`` times.
     """
     live = [i for i, chance in enumerate(chances) if 0 < chance < 1]
     if not live:
         return chances
-    settled = [i for i, chance in enumerate(chances) if chance in (0, 1)]
-    live += settled[::max(1, math.ceil(len(settled) / (LANDING - len(live))))]
-    now, words = np.array([chances[i] for i in live]), np.array([sizes[i] for i in live])
-    picks = np.arange(1 << len(live))[:, None] >> np.arange(len(live)) & 1
-    off = np.abs(picks @ words - now @ words)
-    best = picks[np.lexsort((np.abs(picks - now).sum(axis=1), off))[0]]
-    for i, pick in zip(live, best):
-        chances[i] = float(pick)
-    return chances
+    picks, words = np.round(chances), np.array(sizes)
+    off = float((picks - chances) @ words)
+    for _ in range(LANDING):
+        after = off + words * (1 - 2 * picks)
+        best = int(np.argmin(np.abs(after)))
+        if abs(after[best]) >= abs(off):
+            break
+        picks[best], off = 1 - picks[best], float(after[best])
+    return picks.tolist()
 
 
 def _decide(rows: DataFrame, most: int, seed: int) -> DataFrame:
