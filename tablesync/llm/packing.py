@@ -52,22 +52,20 @@ def pack(docs: DataFrame, tokenizer_dir: str, max_tokens: int = 2048, end_id: in
         raise ValueError("max_tokens must be a power of two")
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(os.path.join(tokenizer_dir, RANKS)))
 
-    @F.pandas_udf("array<struct<start: long, token_ids: binary>>")
+    @F.pandas_udf("array<struct<start: long, token_ids: binary, doc_tokens: long>>")
     def pieces(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
 
         def cut(body: str) -> list[dict]:
             ids = np.array([*encoding.encode_ordinary(body), end_id], "<u4")
             ends = np.cumsum(piece_lengths(len(ids), max_tokens))
-            return [{"start": int(a), "token_ids": ids[a:b].tobytes()} for a, b in zip([0, *ends], ends)]
+            return [{"start": int(a), "token_ids": ids[a:b].tobytes(), "doc_tokens": len(ids)}
+                    for a, b in zip([0, *ends], ends)]
 
         for batch in texts:
             yield batch.map(cut)
 
-    last = F.element_at("pieces", -1)
-    size = lambda ids: (F.octet_length(ids) / 4).cast("long")
-    return (docs.select(F.col(doc_id).alias("doc_id"), pieces(F.coalesce(F.col(text), F.lit(""))).alias("pieces"))
-            .select("doc_id", (last["start"] + size(last["token_ids"])).alias("doc_tokens"), F.explode("pieces").alias("piece"))
-            .select("doc_id", "piece.start", size(F.col("piece.token_ids")).alias("length"), "piece.token_ids",
-                    "doc_tokens", F.monotonically_increasing_id().alias("sequence_id"),
+    return (docs.select(F.col(doc_id).alias("doc_id"), F.explode(pieces(F.coalesce(F.col(text), F.lit("")))).alias("piece"))
+            .select("doc_id", "piece.start", (F.octet_length("piece.token_ids") / 4).cast("long").alias("length"),
+                    "piece.token_ids", "piece.doc_tokens", F.monotonically_increasing_id().alias("sequence_id"),
                     F.lit(0).cast("long").alias("offset")))
