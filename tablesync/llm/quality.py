@@ -9,6 +9,7 @@ is calibrated to a probability by a logistic regression.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -52,7 +53,12 @@ class _Sizer:
 
 
 def _dictionary(blocks: list[bytes]) -> bytes:
-    """A trained dictionary, or the blocks themselves where there are too few to train on."""
+    """A trained dictionary, or the blocks themselves where there are too few to train on.
+
+    Training learns from the first blocks and tries its settings on the last, so they are shuffled.
+    """
+    blocks = sorted(blocks)
+    random.Random(0).shuffle(blocks)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, blocks).as_bytes()
     except zstandard.ZstdError:
@@ -62,15 +68,17 @@ def _dictionary(blocks: list[bytes]) -> bytes:
 def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = 20_000) -> QualityModel:
     """Fit a model on about ``most`` labelled rows of either label at most.
 
-    The dictionaries see at most ``SAMPLE_BLOCKS`` blocks of each label, drawn from
+    The dictionaries see about ``SAMPLE_BLOCKS`` blocks of each label at most, drawn from
     anywhere in those rows' texts. Null and empty texts teach only the calibration.
     """
     rows = training_rows(docs, labels, label, most).select(F.col("body").cast("binary").alias("body"), "label").checkpoint()
     starts = F.sequence(F.lit(1), F.octet_length("body"), F.lit(BLOCK))
     blocks = (rows.where(F.octet_length("body") > 0).select("label", "body", F.explode(starts).alias("at"))
               .select("label", F.substring("body", F.col("at"), F.lit(BLOCK)).alias("block")))
-    sides = [[bytes(row["block"]) for row in blocks.where(F.col("label") == side).select("block")
-              .orderBy(F.xxhash64("block")).limit(SAMPLE_BLOCKS).collect()] for side in (1, 0)]
+    counts = {row["label"]: row["count"] for row in blocks.groupBy("label").count().collect()}
+    draw = F.pmod(F.xxhash64("block"), F.lit(1 << 20)) / float(1 << 20)
+    sides = [[bytes(row["block"]) for row in blocks.where((F.col("label") == side) & (
+        draw < SAMPLE_BLOCKS / counts.get(side, 1))).select("block").collect()] for side in (1, 0)]
     model = QualityModel(*map(_dictionary, sides))
 
     @F.pandas_udf("array<double>")
