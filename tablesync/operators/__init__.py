@@ -2,7 +2,6 @@
 
 from tablesync.operators.filters import active_only, exclude_ids, project_rename
 from tablesync.operators.joins import (
-    bounded_broadcast,
     join_all_sites,
     join_existing_link,
     join_site_for_service,
@@ -21,7 +20,7 @@ from tablesync.operators.upsert import (
 )
 
 __all__ = [
-    "active_only", "exclude_ids", "project_rename", "bounded_broadcast", "join_all_sites",
+    "active_only", "exclude_ids", "project_rename", "join_all_sites",
     "join_existing_link", "join_site_for_service", "lookup", "latest_per_key", "MergeOutcome",
     "MergeRejected", "MergeSpec", "MergeStats", "apply_merge", "conflicting_target_rows",
     "merge_stats", "upsert",

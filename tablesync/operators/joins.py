@@ -1,8 +1,7 @@
 """The joins of the extracts, written so Catalyst can plan them well.
 
-* Lookups against small, fixed reference tables are broadcast, but only after
-  a bounded count proves the table small; otherwise the join stays a shuffle
-  join (which adaptive execution may still turn into a broadcast at run time).
+* Lookups are plain joins: Spark broadcasts a reference table by its size in
+  bytes, at planning or at run time, and shuffles it otherwise.
 * The conditional site join is written as a second equi-key instead of a
   ``CASE`` inside the join condition, so it is a hash/sort-merge join and not a
   residual filter over all pairs.
@@ -17,22 +16,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference table that is broadcast without further thought.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than ``limit + 1`` of them."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably has at most ``max_rows`` rows."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
 def lookup(left: DataFrame, table: DataFrame, left_key: str, table_key: str,
-           columns: Mapping[str, str], broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+           columns: Mapping[str, str]) -> DataFrame:
     """Left-join ``left`` to a reference table keyed by ``table_key``.
 
     ``columns`` maps reference columns to output names. A NULL or unknown key
@@ -41,7 +26,6 @@ def lookup(left: DataFrame, table: DataFrame, left_key: str, table_key: str,
     """
     ref = table.select(F.col(table_key).alias("__lookup_key"),
                        *[F.col(src).alias(dst) for src, dst in columns.items()])
-    ref = bounded_broadcast(ref, broadcast_max_rows)
     joined = left.join(ref, F.col(left_key) == F.col("__lookup_key"), "left")
     return joined.drop("__lookup_key")
 

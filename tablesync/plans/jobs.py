@@ -173,7 +173,7 @@ def _twice(spark: SparkSession, root: str, feed: str, work: str | None, **spec_o
     staged = _staged(spark, root, feed, work)
     spec = feeds.merge_spec(feed, **spec_options)
     target = VersionedTable(spark, f"{work}/{feed}", spec.target_schema)
-    repeated_merges(target, staged.table, spec, runs=2, source_rows=staged.staged)
+    repeated_merges(target, staged.table, spec, runs=2)
     return current_target(spark, target, spec)
 
 
@@ -283,7 +283,7 @@ def repeat_sync_growth(spark: SparkSession, root: str, work: str | None = None)
     staged = _staged(spark, root, "corporate_customers", work)
     spec = feeds.merge_spec("corporate_customers")
     target = VersionedTable(spark, f"{work}/corporate_customers", spec.target_schema)
-    results = repeated_merges(target, staged.table, spec, runs=5, source_rows=staged.staged)
+    results = repeated_merges(target, staged.table, spec, runs=5)
     rows = [(r.run, 0 if r.stats.rejected else r.stats.inserted,
              0 if r.stats.rejected else r.stats.updated, r.target_rows, r.status) for r in results]
     return spark.createDataFrame(rows, "run int, inserted bigint, updated bigint, target_rows bigint, "

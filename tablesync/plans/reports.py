@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.keys import folded_text
 from tablesync.functions.text import TARGET_TEXT_WIDTH, rtrim_spaces, trim_spaces
-from tablesync.operators.joins import bounded_broadcast, wanted_site_type
+from tablesync.operators.joins import wanted_site_type
 from tablesync.operators.filters import ACTIVE_STATUS
 
 
@@ -142,8 +142,8 @@ def employee_lookup_misses(employment: DataFrame, offices: DataFrame,
     o = offices.select(F.col("location_id").alias("__office"), F.lit(True).alias("__has_office"))
     d = designations.select(F.col("designation_id").alias("__desig"),
                             F.lit(True).alias("__has_desig"))
-    joined = (employment.join(bounded_broadcast(o.distinct()), F.col("location_id") == F.col("__office"), "left")
-              .join(bounded_broadcast(d.distinct()), F.col("func_designation_id") == F.col("__desig"), "left"))
+    joined = (employment.join(o.distinct(), F.col("location_id") == F.col("__office"), "left")
+              .join(d.distinct(), F.col("func_designation_id") == F.col("__desig"), "left"))
     no_office = F.col("location_id").isNotNull() & F.col("__has_office").isNull()
     no_desig = F.col("func_designation_id").isNotNull() & F.col("__has_desig").isNull()
     missing = (F.when(no_office & no_desig, F.lit("both")).when(no_office, F.lit("location"))
