@@ -15,17 +15,19 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
 def training_rows(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """About ``most`` labelled texts of either label at most: ``body`` and ``label`` (0 or 1).
 
-    ``docs`` and ``labels`` share ``doc_id``. Rows are chosen by a hash of the text,
-    so copies of a text are chosen together, and the choice is the same each time.
+    ``docs`` and ``labels`` share ``doc_id``. Rows are chosen by a hash of the id before
+    any text is read, so only their ids travel to the texts and the choice is the same each time.
     """
     known = (labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label in (0, 1)").distinct())
     counts = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     share = F.lit(0.0)
     for value, count in counts.items():
         share = F.when(F.col("label") == value, F.lit(min(1.0, most / count))).otherwise(share)
-    draw = F.pmod(F.xxhash64("body"), F.lit(1 << 20)) / float(1 << 20)
-    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("body")).join(known, "doc_id")
-            .where(draw < share).select("body", "label"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
+    # At most about 2 * most ids, whatever the size of the tables.
+    chosen = F.broadcast(known.where(draw < share))
+    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("body")).join(chosen, "doc_id")
+            .select("body", "label"))
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-2, rounds: int = 50) -> np.ndarray:
