@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _folds_apart_from_lower() -> tuple[str, str]:
+    """Letters whose simple case folding is not their lower case (such as long s), and what they fold to."""
+    letters = [c for c in map(chr, range(0x80, 0x3000))
+               if len(c.casefold()) == 1 and c.casefold().lower() != c.lower()]
+    return "".join(letters), "".join(c.casefold() for c in letters)
+
+
+FOLDED_FIRST = _folds_apart_from_lower()
+
+
 class KeyCompare(str, Enum):
     """Key comparison modes for text keys."""
 
@@ -28,7 +38,8 @@ def compare_form(c: Column, data_type: T.DataType, mode: KeyCompare | str) -> Co
 
     Case-insensitive comparison uses Spark's ``UTF8_LCASE`` collation, which
     equates characters by their lower-case form code point by code point, so
-    joins and aggregations on it are collation-aware hash operations.
+    joins and aggregations on it are collation-aware hash operations. Letters that
+    case folding equates although their lower case differs are replaced first.
     """
     mode = KeyCompare(mode)
     if not isinstance(data_type, T.StringType) or mode is KeyCompare.EXACT:
@@ -36,7 +47,7 @@ def compare_form(c: Column, data_type: T.DataType, mode: KeyCompare | str) -> Co
     trimmed = F.rtrim(c)
     if mode is KeyCompare.RTRIM:
         return trimmed
-    return F.collate(trimmed, "UTF8_LCASE")
+    return F.collate(F.translate(trimmed, *FOLDED_FIRST), "UTF8_LCASE")
 
 
 # Upper-case letters whose full lower-case mapping (used by ``lower``) differs from the simple,
@@ -46,6 +57,6 @@ SIMPLE_LOWER_FIRST = ("\u03a3\u0130", "\u03c3\u0069")
 
 
 def folded_text(c: Column) -> Column:
-    """Trailing spaces removed and lower-cased by simple (code point by code point) case mapping."""
-    upper, lower = SIMPLE_LOWER_FIRST
-    return F.lower(F.translate(F.rtrim(c), upper, lower))
+    """Trailing spaces removed and case folded code point by code point."""
+    letters, folded = (a + b for a, b in zip(SIMPLE_LOWER_FIRST, FOLDED_FIRST))
+    return F.lower(F.translate(F.rtrim(c), letters, folded))

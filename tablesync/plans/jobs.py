@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablesync import cli
 from tablesync.functions.keys import KeyCompare
 from tablesync.functions.text import cut_text, link_label, trim_spaces
 from tablesync.operators import filters, joins, sketches
+from tablesync.operators.replace import replace_keys
 from tablesync.operators.upsert import (
     conflicting_target_rows,
     merge_stats,
@@ -24,6 +26,8 @@ from tablesync.operators.upsert import (
 from tablesync.plans import billing, feeds, reports
 from tablesync.plans.merges import current_target, merge_into, repeated_merges
 from tablesync.plans.pipelines import (
+    SyncLayout,
+    audit_log,
     sync_corporate as run_corporate,
     sync_customers as run_customers,
     sync_survey as run_survey,
@@ -199,6 +203,17 @@ def merge_survey_deduped(spark: SparkSession, root: str, work: str | None = None
                       "quantity", "location_type", "address")
 
 
+def survey_widened_key_merge(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Survey rows replaced per link, item and equipment end, published as the target's next version."""
+    work = work or scratch_dir(spark, "survey-widened-key")
+    schema = FEED_SCHEMAS["survey"]
+    target = VersionedTable(spark, f"{work}/survey", schema)
+    target.publish(Sources(spark, root)["inv_survey"])
+    merged = replace_keys(target.read(), _staged_extract(spark, root, "survey", work),
+                          ["link_record_id", "item_code", "location_type"])
+    return target.read(target.publish(merged))
+
+
 def merge_corporate_customers(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Active corporate clients merged twice, values trimmed and names cut to 500."""
     return _twice(spark, root, "corporate_customers", work)
@@ -301,7 +316,10 @@ def repeat_link_sync_growth(spark: SparkSession, root: str, work: str | None = N
 def quarantine_null_keys(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Customer-link feed rows with a NULL key part, held in their own table; the rest is staged."""
     work = work or scratch_dir(spark, "quarantine")
-    quarantined, clean = reports.split_null_keys(_extract(spark, root, "customer_links"))
+    # Both parts come from one written extract, so a source that changes meanwhile loses no row.
+    extract = VersionedTable(spark, f"{work}/_extract/customer_links", FEED_SCHEMAS["customer_links"])
+    snapshot = extract.read(extract.publish(_extract(spark, root, "customer_links")))
+    quarantined, clean = reports.split_null_keys(snapshot)
     held = VersionedTable(spark, f"{work}/_quarantine/customer_links")
     version = held.publish(quarantined)
     stage(clean, VersionedTable(spark, f"{work}/_staging/customer_links",
@@ -316,6 +334,11 @@ def billing_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return billing.latest_snapshot(Sources(spark, root)["billing_customer_feed"])
 
 
+def billing_customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each billing customer's values with the time they held."""
+    return billing.customer_history(Sources(spark, root)["billing_customer_feed"])
+
+
 def billing_feed_late_rows(spark: SparkSession, root: str) -> DataFrame:
     """Feed rows that arrived after a row of a later cycle."""
     return billing.late_rows(Sources(spark, root)["billing_customer_feed"])
@@ -419,11 +442,33 @@ def stale_target_links(spark: SparkSession, root: str) -> DataFrame:
     return reports.stale_target_links(src["inv_customer_link"], _extract(spark, root, "customer_links"))
 
 
-def provision_missing_users(spark: SparkSession, root: str) -> DataFrame:
-    """A user row for every employee of the feed (no users exist yet)."""
-    employees = _extract(spark, root, "employees")
+def provision_missing_users(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """A user row for every employee of the published employee merge; none if it was rejected."""
+    work = work or scratch_dir(spark, "provision-users")
+    spec = feeds.merge_spec("employees")
+    target = VersionedTable(spark, f"{work}/employees", spec.target_schema)
+    merged = merge_into(target, _staged_extract(spark, root, "employees", work), spec)
     none_yet = spark.createDataFrame([], FEED_SCHEMAS["users"])
-    return reports.provision_missing_users(employees, none_yet)
+    if merged.version is None:
+        return none_yet
+    return reports.provision_missing_users(target.read(merged.version), none_yet)
+
+
+def installed_equipment_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Installed equipment per zone and catalogue item."""
+    src = Sources(spark, root)
+    return reports.equipment_by_zone(src["equipment"], src["customer_link"])
+
+
+def target_version_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Old target versions that a retention job may remove."""
+    src = Sources(spark, root)
+    return reports.prunable_versions(src["sync_cycle_log"], src["target_read"])
+
+
+def sync_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of missed or failed sync cycles per inventory target."""
+    return reports.sync_outages(Sources(spark, root)["sync_cycle_log"])
 
 
 def approx_distinct_keys_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -494,3 +539,13 @@ def sync_cycle(spark: SparkSession, root: str, work: str | None = None) -> DataF
     initial = {"customer_links": Sources(spark, root)["inv_customer_link"]}
     return run_cycle(spark, root, work, initial=initial)
 
+
+def repaired_sync_cycles(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Three command-line runs of all syncs with the repairs on; one row per cycle and feed from the audit log."""
+    work = work or scratch_dir(spark, "repaired-cycles")
+    cli.run_repeatedly(cli.arguments([
+        "all", "--sources", root, "--targets", work, "--seed-links-from-inventory", "--one-row-per-key",
+        "--trim-keys", "--repeat", "3", "--pause", "0"]), spark)
+    earlier = Window.partitionBy("feed").orderBy("logged_at")
+    return audit_log(SyncLayout(spark, work)).select(
+        F.row_number().over(earlier).alias("cycle"), "feed", "extracted", "updated", "inserted", "target_rows")

@@ -7,7 +7,7 @@ reseller or client) reaches each join as one row, not as all of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.functions.keys import folded_text
@@ -195,3 +195,56 @@ def employee_id_conflicts(employees: DataFrame) -> DataFrame:
     counts = (employees.where(F.col("employee_id").isNotNull()).groupBy("employee_id")
               .agg(F.count(F.lit(1)).alias("records")).where(F.col("records") >= 2))
     return employees.join(counts, "employee_id", "inner")
+
+
+def equipment_by_zone(equipment: DataFrame, links: DataFrame) -> DataFrame:
+    """Quantity of each catalogue item per zone, and the number of links that have it.
+
+    Equipment is added up per link before it meets the links, so a link with a large
+    share of all equipment costs one row per item. Returns (negative) subtract.
+    """
+    per_link = (equipment.groupBy("link_record_id", "item_code")
+                .agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("quantity")))
+    zones = links.groupBy("link_record_id").agg(F.min(F.lower(trim_spaces("location_name"))).alias("zone"))
+    return (per_link.join(zones, "link_record_id").groupBy("zone", "item_code")
+            .agg(F.count(F.lit(1)).alias("links"), F.sum("quantity").alias("quantity")))
+
+
+def prunable_versions(cycle_log: DataFrame, reads: DataFrame, keep: int = 3) -> DataFrame:
+    """Logged target versions older than the last ``keep`` complete ones that no open read uses.
+
+    Partial versions of that age are listed too. A target with fewer complete versions has none to prune.
+    """
+    ok = F.coalesce(F.col("outcome") == "ok", F.lit(False))
+    newest = Window.partitionBy("target_id").orderBy(F.desc("version"))
+    limits = (cycle_log.where(ok).select("target_id", "version").distinct()
+              .withColumn("place", F.row_number().over(newest)).where(F.col("place") == keep)
+              .select("target_id", F.col("version").alias("oldest_kept")))
+    open_reads = reads.where("closed_at IS NULL").select("target_id", "version")
+    return (cycle_log.where(F.coalesce(F.col("outcome") != "rejected", F.lit(True)))
+            .join(limits, "target_id").where("version < oldest_kept")
+            .join(open_reads, ["target_id", "version"], "left_anti")
+            .select("target_id", "version", ok.alias("complete"), "size_bytes"))
+
+
+def sync_outages(cycle_log: DataFrame, step_seconds: int = 300) -> DataFrame:
+    """Stretches without a successful cycle per target, up to the end of the log.
+
+    Each cycle belongs to the success before it, so one pass over a target's cycles
+    gives its outages. A target that never succeeded has one row with all its runs.
+    """
+    end = cycle_log.agg(F.max("cycle_ts")).first()[0]
+    ok = F.coalesce(F.col("outcome") == "ok", F.lit(False))
+    cycles = cycle_log.groupBy("target_id", "cycle_ts").agg(F.count(F.lit(1)).alias("rows"), F.max(ok).alias("ok"))
+    by_target = Window.partitionBy("target_id")
+    since = F.max(F.when(F.col("ok"), F.col("cycle_ts"))).over(by_target.orderBy("cycle_ts"))
+    stretches = (cycles.withColumn("last_success", since).groupBy("target_id", "last_success")
+                 .agg(F.coalesce(F.sum(F.when(~F.col("ok"), F.col("rows"))), F.lit(0)).alias("runs"))
+                 .withColumn("next_success", F.lead("last_success").over(by_target.orderBy("last_success"))))
+    until = F.coalesce(F.col("next_success"), F.lit(end))
+    steps = F.floor((F.unix_micros(until) - F.unix_micros("last_success")) / F.lit(step_seconds * 1_000_000))
+    missed = steps - F.col("next_success").isNotNull().cast("int")
+    never = F.col("last_success").isNull() & F.col("next_success").isNull()
+    return (stretches.withColumn("missed_cycles", missed.cast("bigint")).where(never | (F.col("missed_cycles") > 0))
+            .withColumn("missed_cycles", F.when(~never, F.col("missed_cycles")))
+            .select("target_id", "last_success", "next_success", "missed_cycles", "runs"))

@@ -65,6 +65,18 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         "link_name string, customer_address string, contact string"),
 }
 
+# Tables the inventory side keeps: the survey target, the log of sync runs and the reads of stored versions.
+INVENTORY_SCHEMAS: dict[str, T.StructType] = {
+    "inv_survey": _schema(
+        "link_name string, item_code string, link_record_id bigint, link_id string, "
+        "otc decimal(12,2), mrc decimal(12,2), quantity int, location_type int, address string"),
+    "sync_cycle_log": _schema(
+        "target_id bigint, version bigint, cycle_ts timestamp, started_at timestamp, "
+        "ended_at timestamp, outcome string, size_bytes bigint"),
+    "target_read": _schema(
+        "target_id bigint, version bigint, reader string, opened_at timestamp, closed_at timestamp"),
+}
+
 # Feed layouts: extract, staging snapshot and target share one schema.
 FEED_SCHEMAS: dict[str, T.StructType] = {
     "customer_links": _schema(

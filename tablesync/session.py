@@ -23,6 +23,14 @@ DEFAULT_CONF = {
 }
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Let ``spark`` split a hot key's partition in every join, whoever built the session.
+
+    One link can hold a tenth of all equipment, and its join feeds another one.
+    """
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+
+
 def build_session(app_name: str = "tablesync", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the sync defaults; ``conf`` entries win over them."""

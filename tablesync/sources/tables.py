@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesync.schemas import SOURCE_SCHEMAS, schema_of
+from tablesync.schemas import INVENTORY_SCHEMAS, SOURCE_SCHEMAS, schema_of
+from tablesync.session import split_hot_keys
 
 
 def table_path(root: str, name: str) -> str:
@@ -17,7 +18,7 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read one source table with its declared schema (no inference, no footer merge)."""
-    declared = schema if schema is not None else SOURCE_SCHEMAS[name]
+    declared = schema if schema is not None else {**SOURCE_SCHEMAS, **INVENTORY_SCHEMAS}[name]
     return spark.read.schema(declared).parquet(table_path(root, name))
 
 
@@ -26,6 +27,7 @@ class Sources:
 
     def __init__(self, spark: SparkSession, root: str,
                  overrides: dict[str, DataFrame] | None = None):
+        split_hot_keys(spark)
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(overrides or {})
@@ -77,8 +79,13 @@ class SchemaMismatch(RuntimeError):
     """A source table does not have its declared columns and types."""
 
 
-def require_valid_sources(spark: SparkSession, root: str, tables: list[str]) -> None:
-    """Stop a sync before it reads anything when a source schema is off."""
+def require_valid_sources(spark: SparkSession, root: str, tables: list[str],
+                          optional: tuple[str, ...] = ()) -> None:
+    """Stop a sync before it reads anything when a source schema is off.
+
+    An ``optional`` table may be unreadable; if it can be read, its schema must fit too.
+    """
+    tables = [t for t in tables if t not in optional or found_schema(spark, root, t) is not None]
     bad = validate_source_schema(spark, root, tables).where(~F.col("ok")).collect()
     if bad:
         detail = ", ".join(f"{r.table_name}.{r.column_name}: {r.declared_type} vs {r.found_type}"

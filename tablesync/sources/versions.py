@@ -22,7 +22,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_VERSION_DIR = re.compile(r"^v(\d{12})(?:-t([a-z0-9_]+))?-([0-9a-f]{12})$")
+_TAG = r"[A-Za-z0-9_.-]+"
+_VERSION_DIR = re.compile(rf"^v(\d{{12}})(?:-t({_TAG}))?-([0-9a-f]{{12}})$")
+
+
+def valid_tag(tag: str) -> str:
+    """``tag`` itself, or a ``ValueError`` if a version's folder name can't carry it."""
+    if not re.fullmatch(_TAG, tag):
+        raise ValueError(f"not a run id (letters, digits, '_', '.' and '-' only): {tag!r}")
+    return tag
 
 
 @dataclass(frozen=True)
@@ -109,6 +117,13 @@ class VersionedTable:
         current = self.read()
         return default if current is None else current
 
+    def read_all(self) -> DataFrame:
+        """The rows of every complete version, for tables whose versions are additions (needs a schema)."""
+        paths = [v.path for v in self.complete_versions()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
     def next_number(self) -> int:
         existing = self.versions()
         return (max(v.number for v in existing) + 1) if existing else 1
@@ -118,10 +133,10 @@ class VersionedTable:
 
         The folder is new, so a table being read is never overwritten. If the
         job fails, the folder stays incomplete and readers keep the old version.
-        ``tag`` (lower-case letters, digits, ``_``) records which run wrote it.
+        ``tag`` (letters, digits, ``_``, ``.`` and ``-``) records which run wrote it.
         """
         n = self.next_number() if number is None else number
-        label = f"-t{tag}" if tag else ""
+        label = f"-t{valid_tag(tag)}" if tag else ""
         path = f"{self.root}/v{n:012d}{label}-{uuid.uuid4().hex[:12]}"
         out = df if self.schema is None else df.select(*self.schema.names)
         out.write.mode("errorifexists").parquet(path)

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-from tablesync.schemas import SOURCE_SCHEMAS
+from tablesync.schemas import INVENTORY_SCHEMAS, SOURCE_SCHEMAS
 
 
 def data_dir(scale: str) -> str:
@@ -21,7 +21,7 @@ def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
     """A connection with every source table below ``root`` registered as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_SCHEMAS:
+    for name in [*SOURCE_SCHEMAS, *INVENTORY_SCHEMAS]:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 from compare import data_dir
 
+from tablesync import cli
 from tablesync.cli import CycleRunning, TargetLock
 from tablesync.plans import jobs
-from tablesync.plans.pipelines import SyncLayout, sync_corporate, sync_cycle, sync_customers
+from tablesync.plans.pipelines import Repairs, SyncLayout, audit_log, sync_corporate, sync_customers, sync_cycle
 from tablesync.plans.feeds import merge_spec
 from tablesync.sources.staging import StagingFailed
-from tablesync.sources.tables import Sources
+from tablesync.schemas import SOURCE_SCHEMAS
+from tablesync.sources.tables import SchemaMismatch, Sources, read_table
 from tablesync.sources.versions import VersionedTable
 
 
@@ -91,9 +93,72 @@ def test_a_failed_staging_write_fails_before_any_merge(spark, work):
 
 
 def test_the_target_lock_admits_one_cycle(spark, work):
-    with TargetLock(spark, work):
+    with TargetLock(spark, work, "a"):
         with pytest.raises(CycleRunning):
-            with TargetLock(spark, work):
+            with TargetLock(spark, work, "b"):
                 pass
-    with TargetLock(spark, work):
+    with TargetLock(spark, work, "b"):
         pass
+
+
+def without_billing(spark, root, work):
+    """The source tables copied to a folder of their own, less the billing master."""
+    for name in SOURCE_SCHEMAS:
+        if name != "billing_customer":
+            read_table(spark, root, name).write.parquet(f"{work}/{name}.parquet")
+    return work
+
+
+def test_an_unreadable_billing_source_falls_back_to_its_last_snapshot(spark, work):
+    root = data_dir("sf0.001")
+    sync_customers(spark, root, f"{work}/targets")
+    cut_off = without_billing(spark, root, f"{work}/sources")
+    rows = audit(sync_customers(spark, cut_off, f"{work}/targets", repairs=Repairs(one_row_per_key=True)))
+    master = Sources(spark, root)["billing_customer"].count()
+    assert rows["billing_customers"].status == "ok" and rows["billing_customers"].extracted == master
+    log = audit_log(SyncLayout(spark, f"{work}/targets"))
+    assert log.select("run").distinct().count() == 2
+    assert [r.feed for r in log.where("error IS NOT NULL").collect()] == ["billing_customers"]
+    spark.range(3).write.parquet(f"{cut_off}/billing_customer.parquet")
+    with pytest.raises(SchemaMismatch):
+        sync_customers(spark, cut_off, f"{work}/targets")
+
+
+def test_a_late_failure_keeps_the_audit_of_committed_merges(spark, work):
+    def fail(feed):
+        if feed == "customer_links":
+            raise RuntimeError("made up for the test")
+
+    rows = audit(sync_cycle(spark, data_dir("sf0.001"), work, cycle_id="2026-07-01T10.Z", after_feed=fail))
+    links = SyncLayout(spark, work).target(merge_spec("customer_links")).read()
+    assert rows["customer_links"].status == "ok" and rows["customer_links"].target_rows == links.count() > 0
+    assert rows["billing_customers"].status == rows["employees"].status == "failed"
+    assert rows["survey"].status == "ok"
+
+
+def test_a_run_id_that_no_folder_can_carry_is_refused(spark, work):
+    with pytest.raises(ValueError):
+        sync_cycle(spark, data_dir("sf0.001"), work, cycle_id="a/b")
+
+
+def test_the_command_line_resumes_a_cycle_over_its_stale_lock(spark, work):
+    TargetLock(spark, work, "Cycle-7").__enter__()  # a process that died holding the lock
+    options = ["survey", "--sources", data_dir("sf0.001"), "--targets", work]
+    with pytest.raises(CycleRunning, match="Cycle-7"):
+        cli.run_repeatedly(cli.arguments(options), spark)
+    cli.run_repeatedly(cli.arguments([*options, "--cycle-id", "Cycle-7"]), spark)
+    assert [r.run for r in audit_log(SyncLayout(spark, work)).collect()] == ["Cycle-7"]
+
+
+def test_repaired_cycles_keep_succeeding_and_only_grow_by_null_keys(spark, work):
+    rows = {(r.cycle, r.feed): r for r in jobs.repaired_sync_cycles(spark, data_dir("sf0.001"), work).collect()}
+    assert len(rows) == 18
+    links = jobs.extract_customer_links(spark, data_dir("sf0.001"))
+    null_keys = links.where("customer_id IS NULL OR link_id IS NULL").count()
+    for (cycle, feed), r in rows.items():
+        if cycle > 1:
+            assert r.target_rows == rows[cycle - 1, feed].target_rows + r.inserted
+        if cycle > 1 and feed == "customer_links":
+            assert r.inserted == null_keys
+        if cycle > 1 and feed in ("survey", "corporate_customers"):
+            assert r.inserted == 0
