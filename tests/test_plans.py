@@ -6,12 +6,14 @@ import pytest
 from compare import data_dir
 
 from tablesync.plans import jobs
+from tablesync.sources.tables import read_table
 
 READ_ONLY_JOBS = [
     "extract_customer_links", "extract_employees", "extract_survey", "extract_corporate_circuits",
     "join_inner", "join_left_conditional", "billing_latest_snapshot", "billing_feed_late_rows",
     "billing_master_drift", "upsert_billing", "upsert_collated_key", "orphan_links",
     "links_missing_site", "survey_key_fanout", "collated_key_collisions", "duplicate_sites",
+    "billing_customer_history", "installed_equipment_by_zone", "target_version_retention", "sync_outages",
     "stale_target_links", "approx_heavy_links", "approx_distinct_keys_audit", "upsert_multi_match_guard",
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -32,3 +34,18 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,1)]" in text
     text = plan(jobs.case_in_list(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<link_record_id:bigint,service_id:int>" in text
+
+
+def test_a_hot_link_is_split_in_a_session_built_elsewhere(spark, work):
+    for name in ("equipment", "customer_link", "link_service"):
+        read_table(spark, data_dir("sf0.01"), name).repartition(8).write.parquet(f"{work}/{name}.parquet")
+    other = spark.newSession()
+    adaptive = "spark.sql.adaptive"
+    for key, value in {f"{adaptive}.forceOptimizeSkewedJoin": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                       f"{adaptive}.advisoryPartitionSizeInBytes": "2KB",
+                       f"{adaptive}.skewJoin.skewedPartitionThresholdInBytes": "2KB",
+                       f"{adaptive}.skewJoin.skewedPartitionFactor": "1.1"}.items():
+        other.conf.set(key, value)
+    survey = jobs.extract_survey(other, work)
+    survey.collect()
+    assert survey._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("skew=true") == 2

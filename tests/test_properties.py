@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
-from tablesync.functions.keys import KeyCompare
+from tablesync.functions.keys import KeyCompare, compare_form, folded_text
 from tablesync.operators.upsert import MergeSpec, same_name_assignments, upsert
 from tablesync.schemas import schema_of
 
@@ -72,3 +72,13 @@ def test_caseless_upsert_equals_brute_force(spark, target, source):
     want = brute_force(target, source, fold=str.lower, keep_key=True)
     got = sorted(map(tuple, out.table.collect()), key=repr)
     assert got == sorted(target if want is None else want, key=repr)
+
+
+def test_letters_that_only_case_folding_equates_match_without_case(spark):
+    pairs = [("\u017f1", "S1", True), ("\u00b5", "\u039c", True), ("\u03c2 ", "\u03a3", True), ("\u00df", "ss", False),
+             (" a", "a", False)]
+    df = spark.createDataFrame(pairs, "a string, b string, same boolean")
+    caseless = [compare_form(df[c], df.schema[c].dataType, KeyCompare.RTRIM_CASELESS) for c in ("a", "b")]
+    for r in df.select("a", "same", (caseless[0] == caseless[1]).alias("joined"),
+                       (folded_text(df["a"]) == folded_text(df["b"])).alias("folded")).collect():
+        assert r.joined == r.folded == r.same, r.a
