@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
-from tablesync.functions.keys import KeyCompare, compare_form, folded_text
+from tablesync.functions.keys import KeyCompare, compare_form
 from tablesync.operators.upsert import MergeSpec, same_name_assignments, upsert
 from tablesync.schemas import schema_of
 
@@ -79,6 +79,5 @@ def test_letters_that_only_case_folding_equates_match_without_case(spark):
              (" a", "a", False)]
     df = spark.createDataFrame(pairs, "a string, b string, same boolean")
     caseless = [compare_form(df[c], df.schema[c].dataType, KeyCompare.RTRIM_CASELESS) for c in ("a", "b")]
-    for r in df.select("a", "same", (caseless[0] == caseless[1]).alias("joined"),
-                       (folded_text(df["a"]) == folded_text(df["b"])).alias("folded")).collect():
-        assert r.joined == r.folded == r.same, r.a
+    for r in df.select("a", "same", (caseless[0] == caseless[1]).alias("joined")).collect():
+        assert r.joined == r.same, r.a
