@@ -2,18 +2,28 @@
 
 Ids can be null or repeated, so operators decide about rows. A row's number is
 its place in the scan: the same files give the same numbers each time they are
-read, also when a lost task is run again. Pass documents as read from files (or
-from ``checkpoint()``), not as the output of a shuffle.
+read, also when a lost task is run again or executors come and go between two
+reads. Pass documents as read from files (or from ``checkpoint()``), not as the
+output of a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
+
+def _hold_splits(spark: SparkSession) -> None:
+    """Keep files split alike in every scan: by default the splits follow the number of live cores."""
+    if spark.conf.get(MIN_SPLITS, None) is None:
+        spark.conf.set(MIN_SPLITS, str(spark.sparkContext.defaultParallelism))
+
 
 def numbered(docs: DataFrame, **columns: Column) -> DataFrame:
     """The given expressions over ``docs``, one row each, with the row's number as ``row``."""
+    _hold_splits(docs.sparkSession)
     return docs.select(F.monotonically_increasing_id().alias("row"),
                        *[expr.alias(name) for name, expr in columns.items()])
 

@@ -7,9 +7,11 @@ import random
 from collections import Counter
 
 import xxhash
+from pyspark.sql import functions as F
 
 from tablesync.llm import exact_dedup, simhash
 from tablesync.llm.components import component_roots
+from tablesync.llm.rows import numbered
 
 
 def test_exact_groups_match_brute_force(documents):
@@ -31,6 +33,20 @@ def test_one_row_of_repeated_rows_stays_and_columns_are_unchanged(odd):
     assert (1, "a b c d") in left and (3, "") in left
 
 
+def test_row_numbers_stay_when_the_number_of_cores_changes(spark, work):
+    spark.range(400).repartition(8).write.parquet(f"{work}/ids")
+
+    def rows():
+        return {r["id"]: r["row"] for r in numbered(spark.read.parquet(f"{work}/ids"), id=F.col("id")).collect()}
+
+    before = rows()
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    try:
+        assert rows() == before
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+
+
 def test_empty_tables_give_empty_results(odd):
     none = odd.limit(0)
     assert exact_dedup.drop_exact_copies(none).count() == 0
