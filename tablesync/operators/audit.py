@@ -1,21 +1,12 @@
-"""Row-count audit rows, counted while data is written rather than in extra passes."""
+"""Row counts taken while data is written rather than in extra passes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tablesync.schemas import AUDIT_SCHEMA
-
 
 def observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """``df`` with a row counter attached; read ``obs.get["rows"]`` after the action runs."""
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
-def audit_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """Audit rows ``(feed, extracted, updated, inserted, kept, target_rows, status)``."""
-    return spark.createDataFrame(list(rows), AUDIT_SCHEMA)

@@ -25,42 +25,49 @@ def read_table(spark: SparkSession, root: str, name: str,
 class Sources:
     """Lazy access to the source tables below one root: ``Sources(spark, root)["equipment"]``."""
 
-    def __init__(self, spark: SparkSession, root: str,
-                 overrides: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         split_hot_keys(spark)
         self.spark = spark
         self.root = root
-        self._frames: dict[str, DataFrame] = dict(overrides or {})
+        self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.root, name)
+            self._frames[name] = self._read(name)
         return self._frames[name]
 
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.root, name)
+
+    def found_schema(self, name: str) -> T.StructType | None:
+        """The schema the table is stored with, or None when it cannot be read."""
+        try:
+            return self.spark.read.parquet(table_path(self.root, name)).schema
+        except Exception:  # an unreadable table fails every one of its columns
+            return None
 
-VALIDATION_SCHEMA = schema_of(
-    "table_name string, column_name string, declared_type string, found_type string, ok boolean")
 
+def as_sources(spark: SparkSession, where: str | Sources) -> Sources:
+    """``where`` itself, or the tables in the folder it names."""
+    return where if isinstance(where, Sources) else Sources(spark, where)
 
-def found_schema(spark: SparkSession, root: str, name: str) -> T.StructType | None:
-    """The schema stored in the table's files, or None when it cannot be read."""
-    try:
-        return spark.read.parquet(table_path(root, name)).schema
-    except Exception:  # an unreadable table fails every one of its columns
-        return None
+
+VALIDATION_SCHEMA = schema_of(
+    "table_name string, column_name string, declared_type string, found_type string, ok boolean")
 
 
-def validate_source_schema(spark: SparkSession, root: str,
+def validate_source_schema(spark: SparkSession, where: str | Sources,
                            tables: list[str] | None = None) -> DataFrame:
     """One row per declared column (and per unexpected stored column) with its verdict.
 
     Names compare case-insensitively, as the source databases do; types compare
-    exactly. Only file footers are read, never the rows.
+    exactly. Only stored schemas are read (for files, that of one file per table),
+    never the rows.
     """
-    rows = []
+    src, rows = as_sources(spark, where), []
     for name in tables or list(SOURCE_SCHEMAS):
         declared = SOURCE_SCHEMAS[name]
-        found = found_schema(spark, root, name)
+        found = src.found_schema(name)
         found_types = {} if found is None else {
             f.name.lower(): f.dataType.simpleString() for f in found.fields}
         declared_names = set()
@@ -79,14 +86,14 @@ class SchemaMismatch(RuntimeError):
     """A source table does not have its declared columns and types."""
 
 
-def require_valid_sources(spark: SparkSession, root: str, tables: list[str],
+def require_valid_sources(src: Sources, tables: list[str],
                           optional: tuple[str, ...] = ()) -> None:
     """Stop a sync before it reads anything when a source schema is off.
 
     An ``optional`` table may be unreadable; if it can be read, its schema must fit too.
     """
-    tables = [t for t in tables if t not in optional or found_schema(spark, root, t) is not None]
-    bad = validate_source_schema(spark, root, tables).where(~F.col("ok")).collect()
+    tables = [t for t in tables if t not in optional or src.found_schema(t) is not None]
+    bad = validate_source_schema(src.spark, src, tables).where(~F.col("ok")).collect()
     if bad:
         detail = ", ".join(f"{r.table_name}.{r.column_name}: {r.declared_type} vs {r.found_type}"
                            for r in bad)

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 import uuid
 
+import duckdb
+import pytest
+from pyspark.sql import functions as F
+
+from compare import data_dir
+from tablesync.plans.pipelines import SyncLayout, audit_log, sync_customers
 from tablesync.sources import jdbc
+from tablesync.sources.tables import SchemaMismatch, read_table
 
 
 def _database(spark, rows, schema, key):
@@ -45,3 +52,58 @@ def test_numeric_bounds_split_the_read(spark):
                           lower_bound=0, upper_bound=100, num_partitions=4)
     assert out.rdd.getNumPartitions() == 4
     assert sorted(map(tuple, out.collect())) == rows
+
+
+def test_boundary_query_gives_the_first_key_of_each_stretch():
+    con = duckdb.connect()
+    con.execute("CREATE TABLE clients AS SELECT printf('K%02d', i) AS id FROM range(40) t(i) UNION ALL SELECT NULL")
+    found = con.execute(jdbc.boundary_query("SELECT id FROM clients", "id", 4)).fetchall()
+    assert sorted(found) == [(1, "K00"), (2, "K10"), (3, "K20"), (4, "K30")]
+
+
+def test_a_load_replaces_all_rows_or_none(spark):
+    database = jdbc.Database(_database(spark, ROWS, SCHEMA, "customer_id"))
+    types = "CUSTOMER_ID VARCHAR(200)"
+
+    def stored():
+        read = jdbc.read_query(spark, database.url, "SELECT customer_id, company_name, status FROM clients")
+        return sorted(map(tuple, read.collect()), key=repr)
+
+    new = [("K1 ", "", 1), ("K1 ", "", 1), ("K2", None, None), ("é", "  Ω" * 700, -1)]
+    for _ in range(2):
+        jdbc.replace_table(spark.createDataFrame(new, SCHEMA), database, "clients", types)
+        assert stored() == sorted(new, key=repr)
+    broken = spark.createDataFrame(ROWS, SCHEMA).withColumn(
+        "status", F.when(F.col("customer_id") == "K030", F.raise_error(F.lit("made up for the test")).cast("int")).otherwise(1))
+    with pytest.raises(Exception, match="made up for the test"):
+        jdbc.replace_table(broken, database, "clients", types)
+    assert stored() == sorted(new, key=repr)
+
+
+def _load(spark, tables, keys):
+    """The tables in a new embedded database, with text keys short enough to order by."""
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    for name in tables:
+        df = read_table(spark, data_dir("sf0.001"), name)
+        writer = df.toDF(*[c.upper() for c in df.columns]).write.format("jdbc").option("url", url).option("dbtable", name)
+        if name in keys:
+            writer = writer.option("createTableColumnTypes", f"{keys[name]} VARCHAR(200)")
+        writer.save()
+    return jdbc.Database(url)
+
+
+def test_a_sync_reads_databases_and_survives_an_unreachable_billing_one(spark, work):
+    erp = _load(spark, ["customer_link", "crm_customer", "link_service", "employment", "office_location", "designation"], {})
+    billing = _load(spark, ["billing_customer"], {"billing_customer": "CUSTOMER_ID"})
+    gone = jdbc.Database("jdbc:derby:memory:missing")
+
+    def sync(**databases):
+        rows = sync_customers(spark, jdbc.DatabaseSources(spark, databases), f"{work}/targets").collect()
+        return {r.feed: r.extracted for r in rows}
+
+    from_files = sync_customers(spark, data_dir("sf0.001"), f"{work}/files").collect()
+    assert sync(erp=erp, billing=billing) == {r.feed: r.extracted for r in from_files}
+    assert sync(erp=erp, billing=gone)["billing_customers"] == read_table(spark, data_dir("sf0.001"), "billing_customer").count()
+    assert audit_log(SyncLayout(spark, f"{work}/targets")).where("error LIKE '%missing%'").count() > 0
+    with pytest.raises(SchemaMismatch):
+        sync(erp=gone, billing=billing)
