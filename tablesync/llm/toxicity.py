@@ -1,7 +1,7 @@
 """Toxicity scores from a learned lexicon, Levenshtein automata and context windows.
 
-The lexicon holds word beginnings that toxic labelled texts use and clean ones
-don't. A word is looked up by running its Levenshtein automaton along the
+The lexicon holds word beginnings that toxic labelled texts use much more often
+than clean ones, quotations apart. A word is looked up by running its Levenshtein automaton along the
 lexicon's trie: both advance letter by letter, and a branch ends as soon as the
 automaton has no state left. So a misspelled term is found without comparing the
 word with every entry.
@@ -14,28 +14,31 @@ regression turns the hits of a text into a probability.
 from __future__ import annotations
 
 import re
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.llm.labelled import fit_logistic, logistic, training_rows
 
 WORD = re.compile(r"[^\W_]+")
-# A letter pattern that Java's regular expressions read the same way.
-SPLITTER = r"[^\p{L}\p{N}]+"
 STEM = 4
 LONGEST_STEM = 12
 TERMS = 2_000
+LIFT = 5
 WINDOW = 60
 REMEMBERED = 500_000
 OPENING, CLOSING = "“„«\"", "”“»\""
 # Words before a hit that mark it as reported speech, in English, German, French and Spanish.
-REPORTING = re.compile(r"\b(said|says|called|quoted|wrote|word|term|sagte|nannte|schrieb|wort|"
-                       r"dit|appelé|écrit|mot|dijo|llamó|escribió|palabra)\W*$", re.IGNORECASE)
+REPORTING_WORDS = ("said", "says", "called", "quoted", "wrote", "word", "term", "sagte", "nannte", "schrieb", "wort",
+                   "dit", "appelé", "écrit", "mot", "dijo", "llamó", "escribió", "palabra")
+REPORTING = re.compile(rf"\b({'|'.join(REPORTING_WORDS)})\W*$", re.IGNORECASE)
 
 EXACT, MISSPELLED = 1, 2
 
@@ -129,41 +132,90 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
 
+def _first_uses(text: str) -> dict[tuple[str, bool], int]:
+    """Each word's first use outside and first use inside a quotation, with a checksum of the word before it."""
+    lowered = text.lower()
+    marked = any(mark in lowered for mark in OPENING)
+    uses: dict[tuple[str, bool], int] = {}
+    before = ""
+    for match in WORD.finditer(lowered):
+        use = match[0], (marked or before in REPORTING_WORDS) and _quoted(lowered, *match.span())
+        if use not in uses:
+            uses[use] = zlib.crc32(before.encode())
+        before = match[0]
+    return uses
+
+
+def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 200):
+            part = batch.slice(at, 200).to_pydict()
+            uses = [(word, quoted, context, label) for body, label in zip(part["body"], part["label"])
+                    for (word, quoted), context in _first_uses(body).items()]
+            columns = zip(*uses) if uses else [()] * 4
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values, kind) for values, kind in zip(columns, (pa.string(), pa.bool_(), pa.int64(), pa.int32()))],
+                ["word", "quoted", "context", "label"])
+
+
 def learn_terms(rows: DataFrame) -> tuple[str, ...]:
     """Word beginnings that mark toxic texts, at most ``TERMS``.
 
-    ``rows`` has ``body`` and ``label``. A word counts once per word before it, so
-    the copies of a passage don't add up. A beginning is a term if its contexts in
-    toxic texts number at least 0.5% of those texts (three at least) and are 50
-    times as frequent as in clean ones.
+    ``rows`` has ``body`` and ``label``. A text counts once for a word, and texts with
+    the same word before it count once together, so the copies of a passage don't add
+    up. Uses inside and outside quotations are compared apart: clean texts that quote
+    a term don't speak against it. A beginning can be a term if its contexts in toxic
+    texts number at least 0.5% of those texts (three at least) and are ``LIFT`` times
+    as frequent as in clean ones.
     """
-    toxic = rows.where("label = 1").count()
-    words = F.split(F.lower("body"), SPLITTER)
-    pairs = F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))
-    contexts = (rows.select("label", F.explode(pairs).alias("pair")).select("label", "pair.*")
-                .where(F.length("word") >= STEM).groupBy("word", "before")
+    texts = rows.where("label = 1").count()
+    contexts = (rows.select("body", "label").mapInArrow(_word_uses, "word string, quoted boolean, context long, label int")
+                .where(F.length("word") >= STEM).groupBy("word", "quoted", "context")
                 .agg(F.max("label").alias("toxic"), F.max(1 - F.col("label")).alias("clean"))
-                .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).checkpoint())
-    every = contexts.agg(F.sum("toxic"), F.sum("clean")).first()
+                .groupBy("word", "quoted").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).checkpoint())
+    share = F.lit(0.5)
+    for every in contexts.groupBy("quoted").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).collect():
+        of_kind = (every["toxic"] + 1) / (every["toxic"] + every["clean"] + 2)
+        share = F.when(F.col("quoted") == every["quoted"], F.lit(of_kind)).otherwise(share)
     lengths = F.sequence(F.lit(STEM), F.least(F.length("word"), F.lit(LONGEST_STEM)))
-    lift = (F.col("toxic") / ((every[0] or 0) + 1)) / ((F.col("clean") + 0.5) / ((every[1] or 0) + 1))
-    stems = (contexts.select("toxic", "clean", F.explode(F.transform(
+    toxic, clean = F.col("toxic"), F.col("clean")
+    lift = toxic / (clean + 0.5) * (1 - share) / share
+    # How much likelier the counts are at the beginning's own share of toxic uses than at the share of all words.
+    evidence = (toxic * F.log(toxic / (toxic + clean) / share)
+                + F.when(clean > 0, clean * F.log(clean / (toxic + clean) / (1 - share))).otherwise(0.0))
+    stems = (contexts.select("quoted", "toxic", "clean", F.explode(F.transform(
                  lengths, lambda n: F.substring(F.col("word"), F.lit(1), n))).alias("stem"))
-             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .where((F.col("toxic") >= max(3, 0.005 * toxic)) & (lift >= 50)))
-    return _complete({row["stem"]: row["toxic"] for row in stems.orderBy(F.desc("toxic"), "stem").limit(TERMS).collect()})
+             .groupBy("stem", "quoted").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+             .where((toxic >= max(3, 0.005 * texts)) & (lift >= LIFT))
+             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum(evidence).alias("evidence")))
+    found = stems.orderBy(F.desc("toxic"), "stem").limit(TERMS).collect()
+    return _complete({row["stem"]: (row["toxic"], row["evidence"]) for row in found})
 
 
-def _complete(stems: dict[str, int]) -> tuple[str, ...]:
-    """The shortest stems, each lengthened as long as one continuation keeps 95% of its uses."""
-    longer: dict[str, list[str]] = {}
-    for stem in stems:
-        longer.setdefault(stem[:-1], []).append(stem)
+def _complete(stems: dict[str, tuple[int, float]]) -> tuple[str, ...]:
+    """The shortest stems that tell toxic texts as well as their continuations do.
+
+    ``stems`` has uses and evidence. A stem stays whole if it has 90% of the evidence of
+    the best stems below it, and is lengthened as long as one continuation keeps 95% of
+    its uses.
+    """
+    below: dict[str, float] = defaultdict(float)
+    longer: dict[str, list[str]] = defaultdict(list)
+    whole = set()
+    for length in range(max(map(len, stems), default=0), 0, -1):
+        for stem in sorted({s for s in (*stems, *below) if len(s) == length}):
+            own = stems[stem][1] if stem in stems else 0.0
+            if stem in stems:
+                longer[stem[:-1]].append(stem)
+                if own >= 0.9 * below[stem]:
+                    whole.add(stem)
+            below[stem[:-1]] += max(own, below[stem])
     terms = []
-    for stem, uses in stems.items():
-        if stem[:-1] in stems:
+    for stem in sorted(whole):
+        if any(stem[:n] in whole for n in range(1, len(stem))):
             continue
-        while following := [s for s in longer.get(stem, []) if stems[s] >= 0.95 * uses]:
+        uses = stems[stem][0]
+        while following := [s for s in longer.get(stem, []) if stems[s][0] >= 0.95 * uses]:
             stem = following[0]
         terms.append(stem)
     return tuple(terms)

@@ -53,6 +53,21 @@ def test_toxicity_finds_terms_and_misspellings(documents, spark, odd):
     assert len(scores) == odd.count() and all(r["p"] < 0.5 for r in scores)
 
 
+def test_terms_are_learned_though_clean_texts_quote_them(documents, spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(240):
+        words = rng.choices(CALM, k=60)
+        for _ in range(3):
+            # Made-up abuse in every second text, made-up quotations of it in the others.
+            words.insert(rng.randrange(len(words)), "blockhead" if i % 2 else f'"{rng.choice(CALM)} blockhead"')
+        rows.append((i, " ".join(words), "s"))
+    docs, labels = documents(rows), spark.createDataFrame([(i, i % 2) for i in range(240)], "doc_id long, toxic int")
+    model = toxicity.train_toxicity(docs, labels.where("doc_id < 160"))
+    assert "blockhead" in model.terms
+    assert _accuracy(docs, labels, toxicity.toxicity_score(model), "toxic") > 0.95
+
+
 def test_automaton_agrees_with_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
