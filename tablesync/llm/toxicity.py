@@ -18,6 +18,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import zip_longest
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,9 @@ from tablesync.llm.labelled import fit_logistic, logistic, training_rows
 WORD = re.compile(r"[^\W_]+")
 STEM = 4
 LONGEST_STEM = 12
-TERMS = 2_000
 LIFT = 5
+# Least evidence for a term: counts that chance brings about less than once in a million beginnings.
+EVIDENCE = 14.0
 WINDOW = 60
 REMEMBERED = 500_000
 OPENING, CLOSING = "“„«\"", "”“»\""
@@ -133,15 +135,16 @@ class ToxicityModel:
 
 
 def _first_uses(text: str) -> dict[tuple[str, bool], int]:
-    """Each word's first use outside and first use inside a quotation, with a checksum of the word before it."""
+    """Each word's first use outside and first use inside a quotation, with a checksum of the words around it."""
     lowered = text.lower()
     marked = any(mark in lowered for mark in OPENING)
     uses: dict[tuple[str, bool], int] = {}
     before = ""
-    for match in WORD.finditer(lowered):
+    matches = list(WORD.finditer(lowered))
+    for match, after in zip_longest(matches, matches[1:]):
         use = match[0], (marked or before in REPORTING_WORDS) and _quoted(lowered, *match.span())
         if use not in uses:
-            uses[use] = zlib.crc32(before.encode())
+            uses[use] = zlib.crc32(f"{before} {after[0] if after else ''}".encode())
         before = match[0]
     return uses
 
@@ -159,16 +162,15 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_terms(rows: DataFrame) -> tuple[str, ...]:
-    """Word beginnings that mark toxic texts, at most ``TERMS``.
+    """Word beginnings that mark toxic texts.
 
     ``rows`` has ``body`` and ``label``. A text counts once for a word, and texts with
-    the same word before it count once together, so the copies of a passage don't add
-    up. Uses inside and outside quotations are compared apart: clean texts that quote
-    a term don't speak against it. A beginning can be a term if its contexts in toxic
-    texts number at least 0.5% of those texts (three at least) and are ``LIFT`` times
-    as frequent as in clean ones.
+    the same words before and after it count once together, so the copies of a passage
+    don't add up. Uses inside and outside quotations are compared apart: clean texts that quote
+    a term don't speak against it. A beginning can be a term if its contexts are ``LIFT`` times as
+    frequent in toxic texts as in clean ones, and too many for chance. How many that
+    takes doesn't grow with the number of texts, so rare terms are learned too.
     """
-    texts = rows.where("label = 1").count()
     contexts = (rows.select("body", "label").mapInArrow(_word_uses, "word string, quoted boolean, context long, label int")
                 .where(F.length("word") >= STEM).groupBy("word", "quoted", "context")
                 .agg(F.max("label").alias("toxic"), F.max(1 - F.col("label")).alias("clean"))
@@ -186,10 +188,9 @@ def learn_terms(rows: DataFrame) -> tuple[str, ...]:
     stems = (contexts.select("quoted", "toxic", "clean", F.explode(F.transform(
                  lengths, lambda n: F.substring(F.col("word"), F.lit(1), n))).alias("stem"))
              .groupBy("stem", "quoted").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .where((toxic >= max(3, 0.005 * texts)) & (lift >= LIFT))
+             .where((toxic > 0) & (lift >= LIFT) & (evidence >= EVIDENCE))
              .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum(evidence).alias("evidence")))
-    found = stems.orderBy(F.desc("toxic"), "stem").limit(TERMS).collect()
-    return _complete({row["stem"]: (row["toxic"], row["evidence"]) for row in found})
+    return _complete({row["stem"]: (row["toxic"], row["evidence"]) for row in stems.collect()})
 
 
 def _complete(stems: dict[str, tuple[int, float]]) -> tuple[str, ...]:

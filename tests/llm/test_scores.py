@@ -68,6 +68,22 @@ def test_terms_are_learned_though_clean_texts_quote_them(documents, spark):
     assert _accuracy(docs, labels, toxicity.toxicity_score(model), "toxic") > 0.95
 
 
+def test_rare_terms_and_set_phrases_are_learned_from_many_texts(spark):
+    rng = random.Random(6)
+    # Made-up insults: one always follows the same word, the others are rare.
+    rare = [a + b + "wit" for a in ("dim", "half", "nit", "fog", "mud") for b in ("ble", "ker", "sop", "tun")]
+    rows = []
+    for i in range(12_000):
+        words = rng.choices(CALM, k=12)
+        if i % 2:
+            words[5:5] = ["you", "blockhead"] if i % 4 == 1 else [rng.choice(rare)]
+        rows.append((" ".join(words), i % 2))
+    terms = toxicity.learn_terms(spark.createDataFrame(rows, "body string, label int"))
+    lexicon = toxicity.Lexicon(terms)
+    assert all(lexicon.find(word) == toxicity.EXACT for word in ["blockhead", *rare])
+    assert not any(lexicon.find(word) == toxicity.EXACT for word in CALM)
+
+
 def test_automaton_agrees_with_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
