@@ -42,7 +42,11 @@ REPORTING_WORDS = ("said", "says", "called", "quoted", "wrote", "word", "term",
                    "dit", "appelé", "écrit", "mot", "dijo", "llamó", "escribió", "palabra")
 REPORTING = re.compile(rf"\b({'|'.join(REPORTING_WORDS)})\W*$", re.IGNORECASE)
 
-EXACT, MISSPELLED = 1, 2
+# A misspelled term of up to ``STEM`` letters resembles many words, so those hits are weighed apart.
+# Whole words shorter than that are terms too; they end with a space and are found only as they are.
+EXACT, MISSPELLED, SHORT_MISSPELLED = 1, 2, 3
+FEATURES = 6
+END = " "
 
 
 class Lexicon:
@@ -58,49 +62,45 @@ class Lexicon:
             node[""] = term
 
     def find(self, word: str) -> int:
-        """``EXACT`` if the word begins with a term, ``MISSPELLED`` if it is one edit from a term, else 0."""
+        """How the word begins: ``EXACT`` with a term, else one edit from a term (``MISSPELLED``, for short terms
+        ``SHORT_MISSPELLED``), else 0."""
         found = self._known.get(word)
         if found is None:
             if len(self._known) >= REMEMBERED:
                 self._known.clear()
-            found = self._known[word] = self._begins(word) or self._near(word)
+            found = self._known[word] = EXACT if self._leads(self._root, word + END) else self._near(word)
         return found
 
-    def _begins(self, word: str) -> int:
-        node = self._root
-        for letter in word:
-            node = node.get(letter)
-            if node is None:
-                return 0
-            if "" in node:
-                return EXACT
-        return 0
-
     def _near(self, word: str) -> int:
         """Walk trie and automaton together: without an edit so far, or on from the one edit."""
-        if len(word) <= STEM:
-            return 0
+        longest = 0
         node = self._root
         for i in range(len(word) + 1):
             rest, after = word[i:], word[i + 1:]
-            if rest and self._ends(node, after):
-                return MISSPELLED  # a letter too many
+            if rest:
+                longest = max(longest, self._leads(node, after))  # a letter too many
             for letter, below in node.items():
-                if letter and (self._ends(below, rest) or rest and self._ends(below, after)):
-                    return MISSPELLED  # another letter, or one too few
+                if letter > END:
+                    longest = max(longest, self._leads(below, rest))  # one too few
+                    if rest:
+                        longest = max(longest, self._leads(below, after))  # another letter
+            if longest > STEM:
+                return MISSPELLED
             node = node.get(word[i]) if rest else None
             if node is None:
-                return 0
-        return 0
+                break
+        return SHORT_MISSPELLED if longest else 0
 
     @staticmethod
-    def _ends(node: dict, rest: str) -> bool:
-        """Whether ``rest`` leads from ``node`` to the end of a term longer than the shortest stems."""
+    def _leads(node: dict, rest: str) -> int:
+        """The length of the longest term that a beginning of ``rest`` completes from ``node``, or 0."""
+        longest = len(node.get("", ""))
         for letter in rest:
             node = node.get(letter)
             if node is None:
-                return False
-        return len(node.get("", "")) > STEM
+                break
+            longest = len(node.get("", "")) or longest
+        return longest
 
 
 def _quoted(text: str, start: int, end: int) -> bool:
@@ -115,14 +115,14 @@ def _quoted(text: str, start: int, end: int) -> bool:
 
 
 def hits(text: str, lexicon: Lexicon) -> list[float]:
-    """Log-scaled counts of exact and misspelled terms, each as abuse and as quotation."""
+    """Log-scaled counts of exact, misspelled and short misspelled terms, each as abuse and as quotation."""
     lowered = text.lower()
     words = {word: kind for word in set(WORD.findall(lowered)) if (kind := lexicon.find(word))}
-    counts = [0, 0, 0, 0]
+    counts = [0] * FEATURES
     if words:
         for match in WORD.finditer(lowered):
             if kind := words.get(match[0]):
-                counts[2 * (kind == MISSPELLED) + _quoted(lowered, *match.span())] += 1
+                counts[2 * (kind - EXACT) + _quoted(lowered, *match.span())] += 1
     return np.log1p(counts).tolist()
 
 
@@ -172,7 +172,7 @@ def learn_terms(rows: DataFrame) -> tuple[str, ...]:
     takes doesn't grow with the number of texts, so rare terms are learned too.
     """
     contexts = (rows.select("body", "label").mapInArrow(_word_uses, "word string, quoted boolean, context long, label int")
-                .where(F.length("word") >= STEM).groupBy("word", "quoted", "context")
+                .groupBy("word", "quoted", "context")
                 .agg(F.max("label").alias("toxic"), F.max(1 - F.col("label")).alias("clean"))
                 .groupBy("word", "quoted").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).checkpoint())
     share = F.lit(0.5)
@@ -180,13 +180,14 @@ def learn_terms(rows: DataFrame) -> tuple[str, ...]:
         of_kind = (every["toxic"] + 1) / (every["toxic"] + every["clean"] + 2)
         share = F.when(F.col("quoted") == every["quoted"], F.lit(of_kind)).otherwise(share)
     lengths = F.sequence(F.lit(STEM), F.least(F.length("word"), F.lit(LONGEST_STEM)))
+    beginnings = F.when(F.length("word") < STEM, F.array(F.concat("word", F.lit(END)))).otherwise(
+        F.transform(lengths, lambda n: F.substring(F.col("word"), F.lit(1), n)))
     toxic, clean = F.col("toxic"), F.col("clean")
     lift = toxic / (clean + 0.5) * (1 - share) / share
     # How much likelier the counts are at the beginning's own share of toxic uses than at the share of all words.
     evidence = (toxic * F.log(toxic / (toxic + clean) / share)
                 + F.when(clean > 0, clean * F.log(clean / (toxic + clean) / (1 - share))).otherwise(0.0))
-    stems = (contexts.select("quoted", "toxic", "clean", F.explode(F.transform(
-                 lengths, lambda n: F.substring(F.col("word"), F.lit(1), n))).alias("stem"))
+    stems = (contexts.select("quoted", "toxic", "clean", F.explode(beginnings).alias("stem"))
              .groupBy("stem", "quoted").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
              .where((toxic > 0) & (lift >= LIFT) & (evidence >= EVIDENCE))
              .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum(evidence).alias("evidence")))
@@ -238,7 +239,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", mos
             yield batch.map(lambda body: hits(body, lexicon))
 
     seen = rows.select(features("body").alias("x"), "label").toPandas()
-    x = np.array(seen["x"].tolist()).reshape(len(seen), 4)
+    x = np.array(seen["x"].tolist()).reshape(len(seen), FEATURES)
     return ToxicityModel(terms, tuple(fit_logistic(x, seen["label"].to_numpy(float))))
 
 
@@ -249,7 +250,7 @@ def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
     def score(bodies: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lexicon, weights = Lexicon(model.terms), np.array(model.weights)
         for batch in bodies:
-            x = np.array([hits(body, lexicon) for body in batch]).reshape(len(batch), 4)
+            x = np.array([hits(body, lexicon) for body in batch]).reshape(len(batch), FEATURES)
             yield pd.Series(logistic(x @ weights[:-1] + weights[-1]), dtype=float)
 
     return score(F.coalesce(F.col(text), F.lit("")))

@@ -98,10 +98,19 @@ def test_automaton_agrees_with_edit_distance():
     for _ in range(5000):
         word = "".join(rng.choices("abc", k=rng.randint(5, 8)))
         expected = (toxicity.EXACT if word.startswith(terms)
-                    else toxicity.MISSPELLED if min(distance(word, t) for t in terms) == 1 else 0)
+                    else toxicity.MISSPELLED if min(distance(word[:n], t) for t in terms for n in range(len(word) + 1)) == 1 else 0)
         assert lexicon.find(word) == expected, word
 
 
+def test_misspelled_inflected_long_and_short_words_are_found():
+    # Misspellings made up for the test.
+    lexicon = toxicity.Lexicon(("idiot", "blockheaded", "scum", "git "))
+    for word in ("idiiots", "idoitt", "idiotically", "blokheadednesses", "blockhaededly", "scuum", "skums", "git", "gitter"):
+        expected = {"idiotically": toxicity.EXACT, "git": toxicity.EXACT, "scuum": toxicity.SHORT_MISSPELLED,
+                    "skums": toxicity.SHORT_MISSPELLED, "idoitt": 0, "blockhaededly": 0, "gitter": 0}
+        assert lexicon.find(word) == expected.get(word, toxicity.MISSPELLED), word
+
+
 def test_quotations_are_told_from_abuse():
     lexicon = toxicity.Lexicon(("blockhead",))
     plain, quoted = toxicity.hits("you blockhead", lexicon), toxicity.hits('he was "a blockhead" to them', lexicon)
