@@ -37,7 +37,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}}
 
-# Classifier: what an enclosing element or a part of its class, id or role adds.
+# Classifier: what an enclosing element or its class, id or role adds.
 CONTENT_TAGS = {"article": 4.0, "main": 2.0}
 OTHER_TAGS = {"nav": -12.0, "header": -6.0, "footer": -12.0, "aside": -12.0, "form": -12.0, "menu": -12.0, "dialog": -12.0}
 CONTENT_NAMES = {"article": 2.0, "content": 1.0, "entry": 1.0, "post": 1.0, "story": 2.0, "main": 1.0}
@@ -46,12 +46,29 @@ OTHER_NAMES = dict.fromkeys(
      "cookie", "cookies", "disclaimer", "footer", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
      "notice", "pagination", "popup", "promo", "promoted", "related", "replies", "search", "share", "sharing", "sidebar",
      "signup", "social", "sponsor", "sponsored", "subscribe", "tags", "widget"], -12.0)
+# Words that may stand beside those in a name of the same meaning, as in "site-footer". Other names, such as
+# "with-sidebar", say what is near or inside.
+BESIDE = {"area", "article", "bar", "block", "body", "box", "entry", "form", "links", "list", "page", "post", "section", "site",
+          "story", "text", "top"}
+# An article or main element halves what the names around it say. A name is void if its element holds
+# this share of the page's plain text, and at least so many words: then it names a wrapper.
+INHERITED, WRAPPED, LONG_TEXT = 0.5, 0.8, 100
 HEADING = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PER_WORD, MOST_WORDS, LINKED, BIAS = 0.05, 40, -4.0, 0.5
 # Smoothness: between neighbours, and more for those under one parent.
 NEXT_TO, SAME_PARENT = 0.2, 0.6
 
 
+@dataclass
+class Region:
+    """An element whose name speaks against its text, or an article inside one."""
+
+    outer: Region | None
+    weight: float
+    inherited: float = 1.0
+    words: int = 0
+
+
 @dataclass
 class Block:
     """A stretch of text without a block boundary, with what encloses it."""
@@ -59,15 +76,17 @@ class Block:
     parent: int
     place: float
     heading: bool
+    region: Region | None
     text: list[str] = field(default_factory=list)
     linked: int = 0
 
 
-def blocks(page: str) -> list[Block]:
-    """The text blocks of a page in order; unclosed and stray tags are forgiven."""
-    # Open elements: name, number, summed evidence, whether inside a link.
-    stack = [("", 0, 0.0, False)]
+def blocks(page: str) -> tuple[list[Block], list[Region]]:
+    """The text blocks and the regions of a page in order; unclosed and stray tags are forgiven."""
+    # Open elements: name, number, summed evidence, whether inside a link, region.
+    stack: list[tuple] = [("", 0, 0.0, False, None)]
     found: list[Block] = []
+    regions: list[Region] = []
     open_block, at, number = None, 0, 0
 
     def say(raw: str) -> None:
@@ -76,7 +95,7 @@ def blocks(page: str) -> list[Block]:
             return
         if open_block is None:
             outer = next(e for e in reversed(stack) if e[0] not in INLINE)
-            open_block = Block(outer[1], stack[-1][2], outer[0] in HEADING)
+            open_block = Block(outer[1], stack[-1][2], outer[0] in HEADING, stack[-1][4])
             found.append(open_block)
         open_block.text.append(raw)
         if stack[-1][3]:
@@ -104,9 +123,14 @@ def blocks(page: str) -> list[Block]:
             if name not in INLINE:
                 _end_open(stack, {"p"} | HEADING if name not in SIBLINGS else SIBLINGS[name] | {"p"})
             number += 1
-            stack.append((name, number, stack[-1][2] + _evidence(name, token[3], stack[-1][2]), stack[-1][3] or name == "a"))
+            _, _, around, linked, region = stack[-1]
+            weight, against = _evidence(name, token[3], around)
+            if against or region and name in CONTENT_TAGS:
+                region = Region(region, against, INHERITED if name in CONTENT_TAGS else 1.0)
+                regions.append(region)
+            stack.append((name, number, around + weight, linked or name == "a", region))
     say(page[at:])
-    return found
+    return found, regions
 
 
 def _end_open(stack: list, names: set[str]) -> None:
@@ -119,15 +143,40 @@ def _end_open(stack: list, names: set[str]) -> None:
             return
 
 
-def _evidence(name: str, attributes: str, around: float) -> float:
-    weight = CONTENT_TAGS.get(name, 0.0) + OTHER_TAGS.get(name, 0.0)
+def _evidence(name: str, attributes: str, around: float) -> tuple[float, float]:
+    """What an element adds to the evidence, and what its class, id and role say against its text."""
+    weight, against = CONTENT_TAGS.get(name, 0.0) + OTHER_TAGS.get(name, 0.0), 0.0
     if name == "header" and around > 0:
         weight = 0.0  # an article's own header holds its title
     if attributes:
         for value in NAMES.findall(attributes):
-            for part in PARTS.findall("".join(value).lower()):
-                weight += CONTENT_NAMES.get(part, 0.0) + OTHER_NAMES.get(part, 0.0)
-    return weight
+            for whole in "".join(value).lower().split():
+                parts = PARTS.findall(whole)
+                other = [OTHER_NAMES[part] for part in parts if part in OTHER_NAMES]
+                if other and all(part in OTHER_NAMES or part in BESIDE for part in parts):
+                    against += sum(other)
+                else:
+                    weight += sum(CONTENT_NAMES.get(part, 0.0) for part in parts)
+    return weight, against
+
+
+def _judge_names(kept: list[tuple[Block, str]], regions: list[Region]) -> None:
+    """Make each region's weight the sum of what all names around its text say, less those of mere wrappers."""
+    every = 0
+    for block, text in kept:
+        if block.place >= 0 and 2 * block.linked < len(text):
+            words = text.count(" ") + 1
+            every += words
+            if block.region:
+                block.region.words += words
+    for region in reversed(regions):
+        if region.outer:
+            region.outer.words += region.words
+    for region in regions:
+        if region.words >= max(LONG_TEXT, WRAPPED * every):
+            region.weight = 0.0
+        if region.outer:
+            region.weight += region.inherited * region.outer.weight
 
 
 def content_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -170,11 +219,14 @@ def content_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list
 
 def main_text(page: str) -> str:
     """The content blocks of a page, one per line, character references decoded and white space collapsed."""
-    kept = [(block, text) for block in blocks(page) if (text := " ".join(html.unescape("".join(block.text)).split()))]
+    found, regions = blocks(page)
+    kept = [(block, text) for block in found if (text := " ".join(html.unescape("".join(block.text)).split()))]
+    _judge_names(kept, regions)
     costs, edges, last = [], [], {}
     for i, (block, text) in enumerate(kept):
         words = min(text.count(" ") + 1, MOST_WORDS)
-        costs.append(BIAS + block.place + PER_WORD * words + LINKED * min(1.0, block.linked / len(text)) + block.heading)
+        place = block.place + (block.region.weight if block.region else 0.0)
+        costs.append(BIAS + place + PER_WORD * words + LINKED * min(1.0, block.linked / len(text)) + block.heading)
         if i:
             edges.append((i - 1, i, NEXT_TO))
         if block.parent in last:

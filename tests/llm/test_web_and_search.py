@@ -22,6 +22,14 @@ def test_main_text_of_a_page_with_everything_around_it():
     assert html_text.main_text(page) == "Cats & dogs\nA bold claim, made twice.\nShort.\n1 < 2 © end"
 
 
+def test_names_of_wrappers_do_not_cost_the_article():
+    body = "Rivers carry sand and gravel from the hills down to the sea, and leave most of it on the way. " * 6
+    around = '<div class="site-footer">Made by us for you</div><div id="comments"><article><p>Nice one!</article></div>'
+    for start in ("<div class='with-sidebar'><article>", "<article><div class='elementor-widget-container'>",
+                  "<div class='sidebar'><main>", "<div class='widget'><div>", "<body class='search comments'><div>"):
+        assert html_text.main_text(f"{start}<p>{body}</p></div></article></main></div>{around}") == body.strip(), start
+
+
 def test_broken_and_odd_pages(spark):
     assert html_text.main_text("<article><p>Cut off &am") == "Cut off &am"
     assert html_text.main_text("</div></p><article>x<script>never closed") == "x"
