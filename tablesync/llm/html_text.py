@@ -24,15 +24,21 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 PARTS = re.compile(r"[a-z]+")
 
-# Elements whose inside is never text of the page.
-SILENT = {"script", "style", "noscript", "template", "title", "textarea", "select", "option", "button", "svg",
-          "iframe", "object", "canvas", "audio", "video", "math"}
+# Elements whose inside is never text of the page. Raw ones hold no tags and run to the page's end if not closed.
+RAW = {"script", "style", "title", "textarea", "iframe"}
+SILENT = RAW | {"noscript", "template", "select", "datalist", "option", "button", "svg", "object", "canvas", "audio", "video",
+                "annotation", "annotation-xml"}
+# An option needs no end tag: the next option or the end of its list ends it.
+OPTION_END = re.compile(r"</option\s*>|(?=<(?:option|optgroup|/optgroup|/datalist|/select)\b)", re.IGNORECASE)
 # Elements that never have an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that run along within a line; all others begin a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
-          "tt", "u", "var", "wbr"}
+          "tt", "u", "var", "wbr",
+          "math", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded", "mphantom",
+          "mprescripts", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd",
+          "mtext", "mtr", "munder", "munderover", "semantics", "annotation", "annotation-xml"}
 # Start tags that end an open paragraph or item of the same kind.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}}
@@ -88,6 +94,7 @@ def blocks(page: str) -> tuple[list[Block], list[Region]]:
     found: list[Block] = []
     regions: list[Region] = []
     open_block, at, number = None, 0, 0
+    endless: set[str] = set()
 
     def say(raw: str) -> None:
         nonlocal open_block
@@ -108,8 +115,12 @@ def blocks(page: str) -> tuple[list[Block], list[Region]]:
             continue
         name, closing = token[2].lower(), bool(token[1])
         if name in SILENT and not closing:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+            if name not in endless and not (name == "svg" and token[3].endswith("/")):
+                end = _silent_end(page, name, at)
+                if end is None:
+                    endless.add(name)
+                else:
+                    at = end
             continue
         if name not in INLINE:
             open_block = None
@@ -133,6 +144,26 @@ def blocks(page: str) -> tuple[list[Block], list[Region]]:
     return found, regions
 
 
+def _silent_end(page: str, name: str, at: int) -> int | None:
+    """Where a silent element opened before ``at`` ends; none if it has no end tag and may hold text of the page."""
+    if name == "option":
+        end = OPTION_END.search(page, at)
+        return end.end() if end else None
+    if name in RAW:
+        end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
+        return end.end() if end else len(page)
+    depth, first = 1, None
+    for tag in re.compile(rf"<(/?){name}(?=[\s/>])[^>]*?(/?)>", re.IGNORECASE).finditer(page, at):
+        if tag[1]:
+            depth -= 1
+            first = first or tag.end()
+            if not depth:
+                return tag.end()
+        elif not (name == "svg" and tag[2]):
+            depth += 1
+    return first
+
+
 def _end_open(stack: list, names: set[str]) -> None:
     """End the nearest open element of these names unless another container lies between."""
     for depth in range(len(stack) - 1, 0, -1):

@@ -30,6 +30,19 @@ def test_names_of_wrappers_do_not_cost_the_article():
         assert html_text.main_text(f"{start}<p>{body}</p></div></article></main></div>{around}") == body.strip(), start
 
 
+def test_silent_elements_end_where_they_should():
+    for page, text in (
+            ("One <svg class='icon'/>two", "One two"),
+            ("One <svg><svg/><svg><text>x</text></svg>y</svg>two", "One two"),
+            ("One <datalist id=a><option>x<option>y</datalist>two", "One two"),
+            ("One <select><option>x<option>y</select>two", "One two"),
+            ("One <button>two", "One two"),
+            ("One <option>x</option>two", "One two"),
+            ("So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds", "So a=2 holds"),
+            ("So <math><semantics><mi>a</mi><annotation>\\a</annotation></semantics></math> holds", "So a holds")):
+        assert html_text.main_text(f"<article><p>{page}</p></article>") == text, page
+
+
 def test_broken_and_odd_pages(spark):
     assert html_text.main_text("<article><p>Cut off &am") == "Cut off &am"
     assert html_text.main_text("</div></p><article>x<script>never closed") == "x"
