@@ -230,17 +230,27 @@ def prunable_versions(cycle_log: DataFrame, reads: DataFrame, keep: int = 3) ->
 def sync_outages(cycle_log: DataFrame, step_seconds: int = 300) -> DataFrame:
     """Stretches without a successful cycle per target, up to the end of the log.
 
-    Each cycle belongs to the success before it, so one pass over a target's cycles
-    gives its outages. A target that never succeeded has one row with all its runs.
+    Each cycle belongs to the success before it. Successes are looked up within the
+    cycle's day, and across days in one row per day, so no task sorts all cycles of a
+    target. A target that never succeeded has one row with all its runs.
     """
     end = cycle_log.agg(F.max("cycle_ts")).first()[0]
     ok = F.coalesce(F.col("outcome") == "ok", F.lit(False))
-    cycles = cycle_log.groupBy("target_id", "cycle_ts").agg(F.count(F.lit(1)).alias("rows"), F.max(ok).alias("ok"))
-    by_target = Window.partitionBy("target_id")
-    since = F.max(F.when(F.col("ok"), F.col("cycle_ts"))).over(by_target.orderBy("cycle_ts"))
-    stretches = (cycles.withColumn("last_success", since).groupBy("target_id", "last_success")
-                 .agg(F.coalesce(F.sum(F.when(~F.col("ok"), F.col("rows"))), F.lit(0)).alias("runs"))
-                 .withColumn("next_success", F.lead("last_success").over(by_target.orderBy("last_success"))))
+    cycles = (cycle_log.groupBy("target_id", "cycle_ts").agg(F.count(F.lit(1)).alias("rows"), F.max(ok).alias("ok"))
+              .withColumn("day", F.floor(F.unix_micros("cycle_ts") / F.lit(86_400_000_000)))
+              .withColumn("success", F.when(F.col("ok"), F.col("cycle_ts"))))
+    by_target, by_day = Window.partitionBy("target_id"), Window.partitionBy("target_id", "day")
+    earlier = (Window.unboundedPreceding, -1)
+    days = (cycles.groupBy("target_id", "day").agg(F.min("success").alias("first"), F.max("success").alias("last"))
+            .select("target_id", "day", F.max("last").over(by_target.orderBy("day").rowsBetween(*earlier)).alias("before"),
+                    F.min("first").over(by_target.orderBy(F.desc("day")).rowsBetween(*earlier)).alias("after")))
+    since = F.max("success").over(by_day.orderBy("cycle_ts"))
+    following = F.min("success").over(by_day.orderBy(F.desc("cycle_ts")).rowsBetween(*earlier))
+    stretches = (cycles.join(days, ["target_id", "day"])
+                 .withColumn("last_success", F.coalesce(since, "before"))
+                 .withColumn("next_success", F.coalesce(following, "after"))
+                 .groupBy("target_id", "last_success", "next_success")
+                 .agg(F.coalesce(F.sum(F.when(~F.col("ok"), F.col("rows"))), F.lit(0)).alias("runs")))
     until = F.coalesce(F.col("next_success"), F.lit(end))
     steps = F.floor((F.unix_micros(until) - F.unix_micros("last_success")) / F.lit(step_seconds * 1_000_000))
     missed = steps - F.col("next_success").isNotNull().cast("int")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from compare import data_dir
 
@@ -49,3 +51,9 @@ def test_a_hot_link_is_split_in_a_session_built_elsewhere(spark, work):
     survey = jobs.extract_survey(other, work)
     survey.collect()
     assert survey._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("skew=true") == 2
+
+
+def test_outages_sort_no_more_than_a_day_of_cycles_at_once(spark):
+    plan = jobs.sync_outages(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    windows = [spec for spec in re.findall(r"windowspecdefinition\(([^)]*)", plan) if "cycle_ts" in spec or "last_success" in spec]
+    assert windows and all("day#" in spec for spec in windows)
