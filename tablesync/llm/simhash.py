@@ -1,16 +1,17 @@
-"""Near duplicates by SimHash fingerprints and multi-index hashing.
+"""Near duplicates by SimHash fingerprints and the codes around them.
 
 A fingerprint has a bit set where over half of the document's shingle hashes
 have it. Two fingerprints that differ in at most ``2 * r`` bits have a code
 between them that is at most ``r`` bits from both. So each fingerprint is
-entered under every code in its Hamming ball of radius ``r``, enumerated
-segment by segment, and the fingerprints that meet under a code are linked to
-the smallest of them after their complete distance is verified.
-
-The tables are keyed by the whole code with the changed segment in place, not by
-the segment alone. A group of thousands of near copies shares its segments, and
-a lookup by segment would pair all of them with each other. Under a whole code
-at most a ball's worth of different fingerprints (65 at two bits) can meet.
+entered under every code in its Hamming ball of radius ``r``, and the
+fingerprints that meet under a code are linked to the smallest of them after
+their complete distance is verified.
+
+The keys are whole codes, not segments of them. Near copies share segments, so a
+lookup by segment makes pairs that grow with the square of a group. Under a whole
+code at most a ball's worth of different fingerprints (65 at two bits) can meet.
+The price is a ball of entries for each fingerprint: 65 at two bits, 2,081 at four
+and 43,745 at six, so this suits small distances.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ from tablesync.llm.rows import numbered, without_rows
 
 SEED = 42
 BITS = 64
-SEGMENT = 16
 _BLOCK = 1 << 16
 
 
@@ -53,9 +53,8 @@ def fingerprint(text: bytes, words: int) -> int:
 
 
 def _ball(radius: int) -> list[int]:
-    """Every change of up to ``radius`` bits, as signed 64-bit masks, segment by segment."""
-    order = [low + bit for low in range(0, BITS, SEGMENT) for bit in range(SEGMENT)]
-    masks = [sum(1 << b for b in some) for n in range(radius + 1) for some in combinations(order, n)]
+    """Every change of up to ``radius`` bits, as signed 64-bit masks."""
+    masks = [sum(1 << b for b in some) for n in range(radius + 1) for some in combinations(range(BITS), n)]
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
 
