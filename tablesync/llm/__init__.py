@@ -2,7 +2,8 @@
 
 Each module holds one operator over DataFrames with its own column names as
 arguments: ``quality`` and ``toxicity`` (trained scorers), ``exact_dedup`` and
-``simhash`` (duplicates), ``mixing``, ``packing`` and ``token_counts`` (what
+``simhash`` (duplicates), ``repeated_text`` (passages that documents share),
+``collocations`` (phrases), ``prefix_trie`` (conversations), ``mixing``, ``packing`` and ``token_counts`` (what
 reaches the model), ``html_text`` and ``url_rules`` (web pages) and
 ``nearest`` (vector search). ``queries`` applies them to whole tables.
 

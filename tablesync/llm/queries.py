@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import (exact_dedup, html_text, labelled, mixing, nearest, packing, quality, simhash, token_counts,
-                            toxicity, url_rules)
+from tablesync.llm import (collocations, exact_dedup, html_text, labelled, mixing, nearest, packing, quality,
+                            repeated_text, simhash, token_counts, toxicity, url_rules)
 
 MIX_WEIGHTS = (5, 2, 1)
 NEAR_WORDS = 3
@@ -91,3 +91,17 @@ def judge_urls(spark: SparkSession, root: str) -> DataFrame:
     """The verdict on every page's URL under the allow and block rules."""
     pages = _table(spark, root, "pages")
     return url_rules.judge(pages, url_rules.rule_table(pages, URL_RULES))
+
+
+def cut_repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that occur more than once."""
+    cut = repeated_text.cut_repeats(_table(spark, root, "documents"), 400)
+    size = F.octet_length("body").cast("long")
+    return cut.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+                      (F.size("removed") / 2).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 best collocations of every language."""
+    found = collocations.collocations(_table(spark, root, "documents"), 2000)
+    return found.withColumn("rank", F.col("rank").cast("long"))
