@@ -68,12 +68,14 @@ def _dictionary(blocks: list[bytes]) -> bytes:
 def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = 20_000) -> QualityModel:
     """Fit a model on about ``most`` labelled rows of either label at most.
 
-    The dictionaries see about ``SAMPLE_BLOCKS`` blocks of each label at most, drawn from
-    anywhere in those rows' texts. Null and empty texts teach only the calibration.
+    One half of the rows, by a hash of their text, teaches the dictionaries and the other half the
+    calibration: a dictionary compresses its own texts unusually well. The dictionaries see about
+    ``SAMPLE_BLOCKS`` blocks of each label at most, drawn from anywhere in those rows' texts. Null and empty texts teach only the calibration.
     """
     rows = training_rows(docs, labels, label, most).select(F.col("body").cast("binary").alias("body"), "label").checkpoint()
+    calibrates = F.xxhash64("body") % 2 == 0
     starts = F.sequence(F.lit(1), F.octet_length("body"), F.lit(BLOCK))
-    blocks = (rows.where(F.octet_length("body") > 0).select("label", "body", F.explode(starts).alias("at"))
+    blocks = (rows.where(~calibrates & (F.octet_length("body") > 0)).select("label", "body", F.explode(starts).alias("at"))
               .select("label", F.substring("body", F.col("at"), F.lit(BLOCK)).alias("block")))
     counts = {row["label"]: row["count"] for row in blocks.groupBy("label").count().collect()}
     draw = F.pmod(F.xxhash64("block"), F.lit(1 << 20)) / float(1 << 20)
@@ -87,7 +89,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", mo
         for batch in bodies:
             yield batch.map(sizer.features)
 
-    seen = rows.select(features("body").alias("x"), "label").toPandas()
+    seen = rows.where(calibrates).select(features("body").alias("x"), "label").toPandas()
     if seen.empty:
         return QualityModel(model.good, model.bad, (0.0,) * 6)
     weights = fit_logistic(np.array(seen["x"].tolist()), seen["label"].to_numpy(float))

@@ -23,6 +23,6 @@ def test_stages_pass_on_whole_documents(spark, work):
 
 def test_odd_documents_pass_every_stage(spark, odd):
     docs = odd.drop("row", "kept", "score").checkpoint()
-    for name, stage in corpus_pipeline.STAGES[1:]:
+    for name, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, SMALL).checkpoint()
         assert docs.count() > 0, name

@@ -1,10 +1,14 @@
-"""Trained scorers: accuracy on held-out texts and defined scores for odd ones. All texts are made up."""
+"""Trained scorers: accuracy on held-out texts and defined scores for odd ones. Texts written here are made up."""
 
 from __future__ import annotations
 
+import os
 import random
+import zlib
 
-from tablesync.llm import labelled, quality, toxicity
+import pytest
+
+from tablesync.llm import labelled, quality, queries, toxicity
 
 CALM = [a + b + c for a in ("ri", "fiel", "hou", "eve", "gree") for b in ("ver", "da", "se", "ni", "no") for c in ("n", "ly", "st", "r")]
 
@@ -35,6 +39,17 @@ def test_quality_learns_from_compressed_sizes(documents, spark, odd):
     assert len(scores) == odd.count() and all(0 <= r["p"] <= 1 for r in scores)
 
 
+@pytest.mark.parametrize("score, label, folds, fold", [(queries.score_quality, "quality", 3, 1), (queries.score_toxicity, "toxic", 5, 0)])
+def test_either_label_is_found_in_held_out_documents(spark, score, label, folds, fold):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rows = score(spark, root).join(spark.read.parquet(f"{root}/labels.parquet").where(f"{label} is not null"), "doc_id").collect()
+    assert all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % folds == fold) for r in rows)
+    assert all(r["predicted"] == (r["score"] >= 0.5) for r in rows)
+    for value in (0, 1):
+        found = [r["predicted"] == value for r in rows if r["held_out"] and r[label] == value]
+        assert len(found) > 20 and sum(found) >= 0.9 * len(found), (value, sum(found), len(found))
+
+
 def test_quality_without_labels_scores_everything_alike(documents, spark, odd):
     model = quality.train_quality(odd, spark.createDataFrame([], "doc_id long, quality int"))
     assert {r["p"] for r in odd.select(quality.quality_score(model).alias("p")).collect()} == {0.5}
@@ -118,6 +133,5 @@ def test_quotations_are_told_from_abuse():
 
 
 def test_folds_follow_the_checksum_of_the_id(spark):
-    import zlib
     ids = spark.range(50).select("id", labelled.in_fold("id", 5, 0).alias("held"))
     assert all(r["held"] == (zlib.crc32(str(r["id"]).encode()) % 5 == 0) for r in ids.collect())
