@@ -8,40 +8,45 @@ the positions between them are merged in where the samples can't decide:
 1. *Sample.* Each start of a ``length``-byte string is served by one sampled
    position inside the string, the one whose next few bytes hash lowest. Equal
    strings are served by the same place in them, wherever they occur.
-2. *Name.* The starts that share a sample form a run. A run's short name is the
-   hash of the few bytes at its sample; its long name covers all bytes of its strings.
+2. *Name.* The starts that share a sample form a run. A run's short name is the hash
+   of the bytes that all its strings have in common; its long name covers all their bytes.
    Runs with equal long names repeat each other from end to end, so most repeated
    text is settled here. A short name that occurs once has no repeated string.
-3. *Merge and compare.* Where runs share a short name but not the long one, one run
-   of each long name compares the names of all its ``length``-byte strings.
+3. *Recurse.* Where runs share a short name but not the long one, one run of each long
+   name is parted into shorter runs. Their strings have more in common, so their short
+   names are longer, and naming starts again.
+4. *Compare.* The last runs are single strings, and equal names are equal strings.
 
-Long names agree in 128 bits, and strings in 96. Samples are a hundredth of the
-text or less, unless it repeats a few bytes over and over. Nothing is compared in pairs.
+Equality rests on 128 bits. Samples are a hundredth of the text or less, unless it
+repeats a few bytes over and over. Nothing is compared in pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from tablesync.llm.rows import numbered
+from tablesync.llm.rows import numbered, stored
 
 PIECE = 1 << 20
 _PLACE = np.uint64((1 << 22) - 1)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
-_RUN = "row long, at int, width int, name long, context long"
+# A run: ``width`` starts from ``at`` on, of those from ``base`` on that would share its short name.
+# It is ``alone`` unless equal runs have settled it already; then it only serves to settle others.
+_RUN = "row long, at int, width int, base int, alone boolean, name long, context long"
 
 
 class _Names:
     """Names (hashes) of any substring of a buffer, from prefix sums over random values per byte."""
 
-    def __init__(self, seed: int, size: int) -> None:
-        draw = np.random.default_rng(seed)
+    def __init__(self, size: int) -> None:
+        draw = np.random.default_rng(1)
         self._values = draw.integers(0, 1 << 64, 256, dtype=np.uint64)
         base = int(draw.integers(0, 1 << 62)) * 4 + 3
         self._powers = self._series(base, size)
@@ -103,80 +108,89 @@ def _lowest(keys: np.ndarray, width: int) -> np.ndarray:
     return keys if span == width else np.minimum(keys[:len(keys) - (width - span)], keys[width - span:])
 
 
-def _runs(length: int):
-    few = max(1, min(32, length // 4))
+def _named(names: _Names, length: int, reach: int, at: np.ndarray, width: np.ndarray, base: np.ndarray) -> dict:
+    """Short and long names of runs, given by their places in the buffer."""
+    shape = ((at - base) << 32 | width).astype(np.uint64)
+    return {"name": names.of(base + reach - 1, base + length).view(np.int64),
+            "context": (names.of(at, at + width - 1 + length) ^ (shape * _MIX)).view(np.int64)}
+
+
+def _first_runs(length: int, reach: int):
+    """Finds the runs of starts that share a sample; a sample serves the ``reach`` starts up to it at most."""
+    few = length - reach + 1
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = _Names(1, 2 * PIECE + 2 * length)
+        names = _Names(2 * PIECE + 2 * length)
         for buffer, rows, places, begin, counts, _ in _buffers(batches, length):
             names.read(buffer)
             place = np.arange(len(buffer) - few + 1)
-            short = names.of(place, place + few)
-            served = _lowest((short & ~_PLACE) | place.astype(np.uint64), length - few + 1) & _PLACE
+            keys = (names.of(place, place + few) & ~_PLACE) | place.astype(np.uint64)
             starts, piece = _ranges(begin, counts), np.repeat(np.arange(len(rows)), counts)
-            served = served[starts].astype(np.int64)
-            first = np.flatnonzero(np.diff(served, prepend=-1) | np.diff(piece, prepend=-1))
+            sample = (_lowest(keys, reach) & _PLACE)[starts].astype(np.int64)
+            first = np.flatnonzero(np.diff(sample, prepend=-1) | np.diff(piece, prepend=-1))
             width = np.diff(first, append=len(starts))
-            at, sample, piece = starts[first], served[first], piece[first]
-            shape = ((sample - at) << 32 | width).astype(np.uint64)
-            context = names.of(at, at + width - 1 + length) ^ (shape * _MIX)
-            yield pd.DataFrame({"row": rows[piece], "at": places[piece] + at - begin[piece], "width": width,
-                                "name": short[sample].view(np.int64), "context": context.view(np.int64)})
+            at, base, piece = starts[first], sample[first] - reach + 1, piece[first]
+            moved = places[piece] - begin[piece]
+            yield pd.DataFrame({"row": rows[piece], "at": at + moved, "width": width, "base": base + moved, "alone": True,
+                                **_named(names, length, reach, at, width, base)})
 
     return find
 
 
-def _strings(length: int):
-    def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sides = [_Names(seed, 2 * PIECE + 2 * length) for seed in (2, 3)]
-        for buffer, rows, places, begin, counts, runs in _buffers(batches, length):
+def _shorter_runs(length: int, reach: int):
+    """Parts the runs in column ``extra`` into runs of at most ``reach`` starts."""
+    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = _Names(2 * PIECE + 2 * length)
+        for buffer, rows, places, begin, counts, asked in _buffers(batches, length):
             # A run never crosses pieces, so the piece that holds its start holds it whole.
-            asked = [(i, run >> 32, run >> 1 & 0x7FFFFFFF, run & 1) for i in range(len(rows))
-                     for run in map(int, runs[i]) if places[i] <= run >> 32 < places[i] + counts[i]]
-            if not asked:
+            runs = [(i, run["at"], run["width"], run["base"], run["alone"]) for i in range(len(rows)) for run in asked[i]
+                    if places[i] <= run["at"] < places[i] + counts[i]]
+            if not runs:
                 continue
-            piece, at, width, alone = np.array(asked, np.int64).T
-            starts = _ranges(at - places[piece] + begin[piece], width)
-            piece, alone = np.repeat(piece, width), np.repeat(alone, width)
-            for side in sides:
-                side.read(buffer)
-            high, low = (side.of(starts, starts + length) for side in sides)
-            yield pd.DataFrame({"high": high.view(np.int64), "low": (low >> np.uint64(32)).astype(np.uint32).view(np.int32),
-                                "row": rows[piece], "at": places[piece] + starts - begin[piece], "alone": alone == 1})
+            piece, at, width, base, alone = np.array(runs, np.int64).T
+            first = (at - base) // reach
+            parts = (at + width - 1 - base) // reach - first + 1
+            base = np.repeat(base, parts) + _ranges(first, parts) * reach
+            piece, alone = np.repeat(piece, parts), np.repeat(alone, parts)
+            end = np.minimum(np.repeat(at + width, parts), base + reach)
+            at = np.maximum(np.repeat(at, parts), base)
+            names.read(buffer)
+            moved = places[piece] - begin[piece]
+            yield pd.DataFrame({"row": rows[piece], "at": at, "width": end - at, "base": base, "alone": alone == 1,
+                                **_named(names, length, reach, at - moved, end - at, base - moved)})
 
-    return name
+    return part
 
 
 def _bodies(docs: DataFrame, text: str) -> DataFrame:
     return numbered(docs, body=F.coalesce(F.col(text), F.lit("")).cast("binary"))
 
 
-def _packed(start, end):
-    return F.shiftleft(start.cast("long"), 32).bitwiseOR(end.cast("long"))
-
-
 def repeated_strings(docs: DataFrame, length: int = 400, text: str = "text") -> DataFrame:
     """Where ``docs`` hold strings of ``length`` bytes that also start elsewhere.
 
     Returns one row per document that has any: its number ``row`` (see ``rows``) and
     ``spans``, each a start in the upper and an end in the lower 32 bits, in no order and overlapping.
     """
-    bodies = _bodies(docs, text)
-    long_enough = bodies.where(F.octet_length("body") >= length)
-    runs = long_enough.mapInPandas(_runs(length), _RUN).checkpoint()
-    kinds = runs.groupBy("name", "context").agg(F.count("*").alias("n"), F.min(F.struct("row", "at", "width")).alias("one"))
-    kinds = kinds.checkpoint()
-    forks = kinds.groupBy("name").agg(F.count("*").alias("contexts")).where("contexts > 1").select("name")
-
-    whole = runs.join(kinds.where("n > 1").select("name", "context"), ["name", "context"])
-    settled = whole.select("row", _packed(F.col("at"), F.col("at") + F.col("width") + (length - 1)).alias("span"))
-
-    run = _packed(F.col("one.at"), F.col("one.width") * 2 + (F.col("n") == 1).cast("int"))
-    asked = kinds.join(forks, "name").select("one.row", run.alias("run")).groupBy("row").agg(F.collect_list("run").alias("extra"))
-    strings = long_enough.join(asked, "row").mapInPandas(_strings(length), "high long, low int, row long, at int, alone boolean")
-    met = strings.withColumn("n", F.count("*").over(Window.partitionBy("high", "low"))).where("n > 1 and alone")
-    compared = met.select("row", _packed(F.col("at"), F.col("at") + length).alias("span"))
-    return settled.unionByName(compared).groupBy("row").agg(F.collect_list("span").alias("spans"))
+    bodies = _bodies(docs, text).where(F.octet_length("body") >= length)
+    reach = length - max(1, min(32, length // 4)) + 1
+    runs = bodies.mapInPandas(_first_runs(length, reach), _RUN)
+    settled = []
+    while True:
+        runs = stored(runs, "runs")
+        kinds = stored(runs.groupBy("name", "context").agg(
+            F.count("*").alias("n"), F.min(F.struct("row", "at", "width", "base", "alone")).alias("one")), "kinds")
+        equal = runs.where("alone").join(kinds.where("n > 1").select("name", "context"), ["name", "context"])
+        end = F.col("at") + F.col("width") + (length - 1)
+        settled.append(equal.select("row", F.shiftleft(F.col("at").cast("long"), 32).bitwiseOR(end.cast("long")).alias("span")))
+        if reach == 1:
+            return reduce(DataFrame.unionByName, settled).groupBy("row").agg(F.collect_list("span").alias("spans"))
+        forks = kinds.groupBy("name").agg(F.count("*").alias("contexts")).where("contexts > 1").select("name")
+        run = F.struct("one.at", "one.width", "one.base", (F.col("one.alone") & (F.col("n") == 1)).alias("alone"))
+        asked = kinds.join(forks, "name").groupBy("one.row").agg(F.collect_list(run).alias("extra"))
+        # Two more rounds: runs of about the root of the first ones' length, then single strings.
+        reach = math.isqrt(reach) if reach > 32 else 1
+        runs = bodies.join(asked, "row").mapInPandas(_shorter_runs(length, reach), _RUN)
 
 
 def _cut(body: bytes, spans: np.ndarray | None) -> tuple[bytes, list[int]]:

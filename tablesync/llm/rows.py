@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesync.session import scratch_dir
+
 MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
@@ -42,3 +44,10 @@ def repeat_rows(docs: DataFrame, copies: DataFrame) -> DataFrame:
     return (_whole(docs).join(copies.select("row", "copies"), "row")
             .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select("doc.*"))
+
+
+def stored(result: DataFrame, name: str) -> DataFrame:
+    """``result`` written below the shared folder and read again, so that it is computed once and survives lost executors."""
+    folder = scratch_dir(result.sparkSession, name)
+    result.write.parquet(folder)
+    return result.sparkSession.read.schema(result.schema).parquet(folder)

@@ -28,7 +28,7 @@ def _left_over(bodies, length):
     return out
 
 
-@pytest.mark.parametrize("length", [12, 40])
+@pytest.mark.parametrize("length", [12, 120])
 def test_repeated_text_matches_brute_force(documents, length):
     draw = random.Random(length)
 
@@ -39,7 +39,7 @@ def test_repeated_text_matches_brute_force(documents, length):
     texts = [None, "", "a" * 100, "ab" * 60, "xyz" * 30 + "q", shared[0], shared[0], shared[0] + "!"]
     for _ in range(150):
         one, other = draw.choice(shared), draw.choice(shared)
-        texts.append(one[draw.randint(0, len(one)):][:90] + some("abé", 30) + other[draw.randint(0, len(other)):][:90])
+        texts.append(one[draw.randint(0, len(one)):][:160] + some("abé", 30) + other[draw.randint(0, len(other)):][:160])
     rows = repeated_text.cut_repeats(documents([(i, t, "s") for i, t in enumerate(texts)]), length).collect()
     got = {r["doc_id"]: (bytes(r["kept"]), len(r["removed"]) // 2) for r in rows}
     assert got == dict(enumerate(_left_over([(t or "").encode() for t in texts], length)))
