@@ -14,6 +14,7 @@ their own, so they cost time but change nothing. The table's size never depends
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -82,17 +83,18 @@ def _count(lang: str, words: list[bytes], levels: np.ndarray, scan: int, shards:
         real = np.ones(len(pairs), bool)
 
 
-def _scan(levels, scan: int, shards: int, longest: int):
+def _scan(packed, scan: int, shards: int, longest: int):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        levels = np.frombuffer(zlib.decompress(packed.value), np.uint8)
         held: dict[str, list[bytes]] = defaultdict(list)
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["body"]):
                 words = held[lang]
                 words += _pieces(text)
                 if len(words) >= _WORDS_AT_ONCE:
-                    yield from _count(lang, held.pop(lang), levels.value, scan, shards, longest)
+                    yield from _count(lang, held.pop(lang), levels, scan, shards, longest)
         for lang, words in held.items():
-            yield from _count(lang, words, levels.value, scan, shards, longest)
+            yield from _count(lang, words, levels, scan, shards, longest)
 
     return count
 
@@ -123,7 +125,7 @@ def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4, shards: in
     levels = np.full(slots, _NEVER, np.uint8)
     totals, scan, newest = None, 0, 0
     while scan < newest + shards:
-        shared = spark.sparkContext.broadcast(levels)
+        shared = spark.sparkContext.broadcast(zlib.compress(levels.tobytes(), 1))
         fresh = (dealt.where(F.col("shard") == scan % shards).select("lang", "body")
                  .mapInPandas(_scan(shared, scan, shards, longest), _COUNTS))
         everything = fresh if totals is None else totals.unionByName(fresh)
