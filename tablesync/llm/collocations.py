@@ -17,10 +17,10 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -33,7 +33,7 @@ _WORDS_AT_ONCE = 1 << 20
 _STOP = b"."
 # A piece ends at any of these; all become one mark that no word can hold.
 _MARKS = bytes.maketrans(b".,;:!?\n\v\f\r", _STOP * 10)
-_COUNTS = "lang string, phrase binary, words int, begun int, n long"
+_COUNTS = "lang string, phrase binary, words int, begun int, slot int, n long"
 
 
 def _pieces(text: str) -> list[bytes]:
@@ -41,46 +41,59 @@ def _pieces(text: str) -> list[bytes]:
     return (text.encode().lower().translate(_MARKS).replace(_STOP, b" . ") + b" . ").split()
 
 
-def _reached(lang: str, phrases: list[bytes], levels: np.ndarray) -> np.ndarray:
-    """For each phrase the scan after which its slot reached the least count."""
-    key = xxhash.xxh64(f"{lang}\t".encode(), seed=42)
-    slots = np.empty(len(phrases), np.int64)
-    for i, phrase in enumerate(phrases):
-        one = key.copy()
-        one.update(phrase)
-        slots[i] = one.intdigest() & (len(levels) - 1)
-    return levels[slots].astype(np.int64)
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return keys ^ (keys >> np.uint64(29))
+
+
+def _codes(words: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """A number for every different word of the phrases that start at ``places``."""
+    used = np.zeros(len(words), bool)
+    for more in range(length):
+        used[places + more] = True
+    codes = np.zeros(len(words), np.int64)
+    codes[used] = pd.factorize(words[used])[0]
+    return codes
+
+
+def _tally(words: np.ndarray, codes: np.ndarray, places: np.ndarray,
+           length: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The different phrases that start at ``places``, the place of each one's first occurrence, and their counts."""
+    same = codes[places]
+    for more in range(1, length):
+        same = pd.factorize(same * len(words) + codes[places + more])[0]
+    counts = np.bincount(same)
+    first = np.zeros(len(counts), np.int64)
+    first[same[::-1]] = places[::-1]
+    return [b" ".join(words[at:at + length].tolist()) for at in first.tolist()], first, counts
 
 
 def _count(lang: str, words: list[bytes], levels: np.ndarray, scan: int, shards: int, longest: int) -> Iterator[pd.DataFrame]:
     """Counts of the phrases that take part in this scan, over one stretch of words."""
-    codes, vocabulary = pd.factorize(np.array(words, object))
-    phrases, counts, place = list(vocabulary), np.bincount(codes), np.arange(len(codes))
-    real = np.array([word != _STOP for word in phrases])
-    begun = np.zeros(len(phrases), np.int64)
+    last_words = _mixed(np.fromiter(map(zlib.crc32, words, repeat(zlib.crc32(lang.encode()))), np.uint64, len(words)))
+    words = np.array(words, object)
+    # A phrase is known from the first scan on that looks for it: all its parts have had the least count by then.
+    keys, known, begun, every = last_words, words != _STOP, np.zeros(len(words), np.int16), None
+    if scan < shards:
+        yield pd.DataFrame({"lang": [lang], "phrase": [b""], "words": 0, "begun": 0, "slot": -1, "n": known.sum()})
     for length in range(1, longest + 1):
-        now = real & (begun <= scan) & (scan < begun + shards)
-        if now.any():
-            some = np.flatnonzero(now)
+        now = np.flatnonzero(known & (begun <= scan) & (scan < begun + shards))
+        slot = (keys & np.uint64(len(levels) - 1)).astype(np.int32)
+        if len(now):
             if length == 1:
-                yield pd.DataFrame({"lang": [lang], "phrase": [b""], "words": 0, "begun": 0, "n": counts[some].sum()})
-            yield pd.DataFrame({"lang": lang, "phrase": [phrases[i] for i in some], "words": length,
-                                "begun": begun[some], "n": counts[some]})
-        if length == longest:
-            return
+                every = pd.factorize(words)[0]
+            phrases, first, counts = _tally(words, _codes(words, now, length) if every is None else every, now, length)
+            yield pd.DataFrame({"lang": lang, "phrase": phrases, "words": length, "begun": begun[first].astype(np.int32),
+                                "slot": slot[first], "n": counts})
         # A slot may have been taken by another phrase before this one was first looked for.
-        level = np.where(real, np.maximum(_reached(lang, phrases, levels), begun - 1), _NEVER)
-        # Keep the places whose phrase and the next place's, one word on, may both be frequent.
-        here = level[codes]
-        both = np.flatnonzero((np.diff(place) == 1) & (here[:-1] < _NEVER) & (here[1:] < _NEVER))
-        if not len(both):
+        reached = levels[slot]
+        known &= reached < _NEVER
+        level = np.maximum(reached.astype(np.int16), begun - 1)
+        known, begun = known[:-1] & known[1:], np.maximum(level[:-1], level[1:]) + 1
+        if not known.any():
             return
-        left, right, place = codes[both], codes[both + 1], place[both]
-        pairs, first, codes, counts = np.unique(left * len(phrases) + right, return_index=True, return_inverse=True,
-                                                return_counts=True)
-        begun = np.maximum(level[left[first]], level[right[first]]) + 1
-        phrases = [b" ".join(words[at:at + length + 1]) for at in place[first].tolist()]
-        real = np.ones(len(pairs), bool)
+        last_words = last_words[1:]
+        keys = _mixed(keys[:-1] * np.uint64(3) + last_words)
 
 
 def _scan(packed, scan: int, shards: int, longest: int):
@@ -99,17 +112,16 @@ def _scan(packed, scan: int, shards: int, longest: int):
     return count
 
 
-def _new_slots(totals: DataFrame, least: int, longest: int, slots: int) -> np.ndarray:
-    """Slots of all phrases with the least count, sent as a bitmap of at most ``slots`` bits."""
-    slot = F.xxhash64(F.concat("lang", F.lit("\t"), F.col("phrase").cast("string"))).bitwiseAND(F.lit(slots - 1))
-    words = (totals.where((F.col("n") >= least) & F.col("words").between(1, longest - 1)).select(slot.alias("slot"))
+def _new_slots(totals: DataFrame, least: int, longest: int) -> np.ndarray:
+    """Slots of all phrases with the least count, sent as a bitmap whose size the number of slots bounds."""
+    words = (totals.where((F.col("n") >= least) & F.col("words").between(1, longest - 1))
              .groupBy(F.shiftright("slot", 5).alias("at"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 31 as int))")).alias("bits")).toPandas())
     at, bits = words["at"].to_numpy(np.int64), words["bits"].to_numpy(np.int64)
     return np.concatenate([at[bits >> bit & 1 == 1] * 32 + bit for bit in range(32)])
 
 
-def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4, shards: int = 3, text: str = "text",
+def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4, shards: int = 2, text: str = "text",
                   lang: str = "lang", slots: int = SLOTS) -> DataFrame:
     """How often each phrase of up to ``longest`` words occurs, for all that occur ``least`` times or more.
 
@@ -129,12 +141,12 @@ def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4, shards: in
         fresh = (dealt.where(F.col("shard") == scan % shards).select("lang", "body")
                  .mapInPandas(_scan(shared, scan, shards, longest), _COUNTS))
         everything = fresh if totals is None else totals.unionByName(fresh)
-        totals = everything.groupBy("lang", "phrase", "words", "begun").agg(F.sum("n").alias("n"))
+        totals = everything.groupBy("lang", "phrase").agg(*[F.max(c).alias(c) for c in ("words", "begun", "slot")], F.sum("n").alias("n"))
         # Go on with the languages' sizes, phrases that have the least count, and those whose cycle isn't over.
         totals = totals.where((F.col("words") == 0) | (F.col("n") >= least) | (F.col("begun") + shards - 1 > scan))
         totals.write.parquet(f"{folder}/totals-{scan}")
         totals = spark.read.parquet(f"{folder}/totals-{scan}")
-        reached = _new_slots(totals, least, longest, slots)
+        reached = _new_slots(totals, least, longest)
         reached = reached[levels[reached] == _NEVER]
         if len(reached):
             levels = levels.copy()
@@ -174,7 +186,7 @@ def _covered(counts: DataFrame, share: int) -> DataFrame:
             .where(F.col("longer").cast(wide) * 100 >= F.col("n").cast(wide) * share).select("lang", "phrase"))
 
 
-def collocations(docs: DataFrame, most: int = 2000, least: int = 30, longest: int = 4, share: int = 80, shards: int = 3,
+def collocations(docs: DataFrame, most: int = 2000, least: int = 30, longest: int = 4, share: int = 80, shards: int = 2,
                  text: str = "text", lang: str = "lang") -> DataFrame:
     """The ``most`` best collocations of each language among phrases that occur ``least`` times or more.
 
