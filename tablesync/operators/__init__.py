@@ -13,7 +13,7 @@ from tablesync.operators.upsert import (
     MergeRejected,
     MergeSpec,
     MergeStats,
-    apply_merge,
+    marked_merge,
     conflicting_target_rows,
     merge_stats,
     upsert,
@@ -22,6 +22,6 @@ from tablesync.operators.upsert import (
 __all__ = [
     "active_only", "exclude_ids", "project_rename", "join_all_sites",
     "join_existing_link", "join_site_for_service", "lookup", "latest_per_key", "MergeOutcome",
-    "MergeRejected", "MergeSpec", "MergeStats", "apply_merge", "conflicting_target_rows",
+    "MergeRejected", "MergeSpec", "MergeStats", "marked_merge", "conflicting_target_rows",
     "merge_stats", "upsert",
 ]

@@ -14,18 +14,18 @@ Rules (a target row is T, a staged source row is S):
 10. An identical row still counts as updated.
 
 Plan. Key columns are reduced to their comparison form (``functions.keys``).
-The merge never runs a full outer join over whole rows, because that join can
-neither split a hot key nor route NULL keys away from one task:
-
-* ``T`` keys are aggregated (partial aggregation collapses hot keys map side).
-* ``S`` is left-joined to those distinct keys: that marks each S row as an
-  update or an insert. A hot S key sits on the split-able streamed side.
-* ``T`` is left-joined to the S rows that hit a target key, which after the
-  guard are unique per key, so a hot T key again sits on the streamed side.
-* Rows with a NULL key part skip both joins and are unioned back.
-
-The guard and the action counts come from one job over the two aggregated key
-tables, where every key appears at most once per side.
+Either table is read twice, once whole and once for its keys. There is no full outer
+join over whole rows, because that join can't split a hot key:
+
+* ``S`` is aggregated to one row per key with its number of rows (partial
+  aggregation collapses hot keys map side), and ``T`` is left-joined to it. So a hot
+  ``T`` key sits on the split-able streamed side, and no pairs are emitted even where
+  several source rows meet a target row.
+* ``S`` is anti-joined to the distinct keys of ``T``; what is left is inserted.
+* Rows with a NULL key part can't match, and are spread over all tasks of both joins.
+
+Every row of the result says what the merge did to it, so conflicts are counted while
+the next version is written (``plans.merges``). ``merge_stats`` counts them beforehand.
 """
 
 from __future__ import annotations
@@ -82,14 +82,13 @@ def same_name_assignments(schema: T.StructType, exclude: Sequence[str] = ()) ->
 
 @dataclass(frozen=True)
 class MergeStats:
-    """Action counts of one merge, computed before anything is written."""
+    """Action counts of one merge."""
 
     updated: int
     inserted: int
     kept: int
     conflicts: int
     target_rows: int
-    source_rows: int
 
     @property
     def rejected(self) -> bool:
@@ -101,6 +100,9 @@ class MergeStats:
 
 
 _KEY = "__k"
+_SPREAD = "__spread"
+ACTION = "__action"
+KEPT, UPDATED, INSERTED, CONFLICT = "kept", "updated", "inserted", "conflict"
 
 
 def _key_names(spec: MergeSpec) -> list[str]:
@@ -125,9 +127,7 @@ def prepare_target(target: DataFrame, spec: MergeSpec) -> DataFrame:
 def prepare_source(source: DataFrame, spec: MergeSpec) -> DataFrame:
     """Source rows as stored plus their comparison keys (one row per key with ``dedupe``).
 
-    Assignments are evaluated only after the joins, on these same columns, so
-    the update and the insert branch read one identical source subtree and
-    Spark shuffles the source once for both.
+    Assignments are evaluated later, on these same columns.
     """
     types = {f.name: f.dataType for f in source.schema.fields}
     keys = []
@@ -192,7 +192,6 @@ def merge_stats(target: DataFrame, source: DataFrame, spec: MergeSpec) -> MergeS
         F.coalesce(F.sum(F.when(s.isNull(), t)), zero).alias("kept"),
         F.coalesce(F.sum(F.when(t.isNotNull() & (s >= 2), t)), zero).alias("conflicts"),
         F.coalesce(F.sum(t), zero).alias("target_rows"),
-        F.coalesce(F.sum(s), zero).alias("source_rows"),
     ).first()
     return MergeStats(**row.asDict())
 
@@ -212,29 +211,44 @@ def conflicting_target_rows(target: DataFrame, source: DataFrame, spec: MergeSpe
     return t.join(multi, names, "inner").select(*cols, "matches")
 
 
-def apply_merge(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
-    """The merged target, assuming the guard passed (no target row meets two source rows)."""
+def _spread(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``df`` with a further join key that deals rows with a NULL key part to different tasks."""
+    return df.withColumn(_SPREAD, F.when(_any_null(names), F.xxhash64(*df.columns)).otherwise(F.lit(0).cast("bigint")))
+
+
+def marked_merge(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataFrame:
+    """The merged target with column ``ACTION``: what the merge did to each row.
+
+    A target row that meets several source rows is marked ``CONFLICT``. If there is
+    one, the merge must be rejected and the rows are of no use.
+    """
     names = _key_names(spec)
-    t = prepare_target(target, spec)
-    s = prepare_source(source, spec)
-    t_null, t_keyed = t.where(_any_null(names)), t.where(~_any_null(names))
-    s_null, s_keyed = s.where(_any_null(names)), s.where(~_any_null(names))
-
-    target_keys = t_keyed.select(*names).distinct().withColumn("__in_target", F.lit(True))
-    marked = s_keyed.join(target_keys, names, "left")
-    inserted = (marked.where(F.col("__in_target").isNull()).select(*_assigned(spec, spec.insert))
-                .unionByName(s_null.select(*_assigned(spec, spec.insert))))
-
-    hits = (marked.where(F.col("__in_target"))
-            .select(*names, *_assigned(spec, spec.update, "__u_"), F.lit(True).alias("__hit")))
-    refreshed = t_keyed.join(hits, names, "left").select(*[
-        (F.when(F.col("__hit"), F.col(f"__u_{c}")).otherwise(F.col(c)) if c in spec.update
+    t, s = prepare_target(target, spec), prepare_source(source, spec)
+    # Not a constant, which the optimizer would take out of the join keys.
+    none = (F.count(F.lit(1)) * 0).alias(_SPREAD)
+    by_key = (s.where(~_any_null(names)).groupBy(*names)
+              .agg(F.count(F.lit(1)).alias("__matches"), none,
+                   F.max(F.struct(*_assigned(spec, spec.update, "__u_"))).alias("__row")))
+    matches = F.col("__matches")
+    refreshed = _spread(t, names).join(by_key, [*names, _SPREAD], "left").select(*[
+        (F.when(matches.isNotNull(), F.col(f"__row.__u_{c}")).otherwise(F.col(c)) if c in spec.update
          else F.col(c)).alias(c)
-        for c in spec.columns])
+        for c in spec.columns],
+        F.when(matches.isNull(), KEPT).when(matches == 1, UPDATED).otherwise(CONFLICT).alias(ACTION))
+
+    target_keys = t.where(~_any_null(names)).groupBy(*names).agg(none)
+    inserted = _spread(s, names).join(target_keys, [*names, _SPREAD], "left_anti").select(
+        *_assigned(spec, spec.insert), F.lit(INSERTED).alias(ACTION))
+    return refreshed.unionByName(inserted)
+
+
+def action_counts() -> list[Column]:
+    """Aggregates over the rows of ``marked_merge`` that make up its ``MergeStats``."""
+    def rows(name: str, *actions: str) -> Column:
+        return F.count_if(F.col(ACTION).isin(*actions)).alias(name)
 
-    return (t_null.select(*spec.columns)
-            .unionByName(refreshed)
-            .unionByName(inserted))
+    return [rows("updated", UPDATED, CONFLICT), rows("inserted", INSERTED), rows("kept", KEPT), rows("conflicts", CONFLICT),
+            rows("target_rows", KEPT, UPDATED, CONFLICT)]
 
 
 @dataclass
@@ -262,7 +276,7 @@ def upsert(target: DataFrame, source: DataFrame, spec: MergeSpec,
         if on_conflict == "raise":
             raise MergeRejected(stats)
         return MergeOutcome(target.select(*spec.columns), stats)
-    return MergeOutcome(apply_merge(target, source, spec), stats)
+    return MergeOutcome(marked_merge(target, source, spec).drop(ACTION), stats)
 
 
 def empty_target(spark, spec: MergeSpec) -> DataFrame:

@@ -8,6 +8,7 @@ they never touch the sources and never reuse an earlier run's files.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +24,7 @@ from tablesync.operators.upsert import (
     merge_stats,
     upsert,
 )
-from tablesync.plans import billing, feeds, reports
+from tablesync.plans import billing, corporate, feeds, reports
 from tablesync.plans.merges import current_target, merge_into, repeated_merges
 from tablesync.plans.pipelines import (
     SyncLayout,
@@ -38,6 +39,7 @@ from tablesync.session import scratch_dir
 from tablesync.sources.staging import load_by_position, stage
 from tablesync.sources.tables import Sources, validate_source_schema as schema_report
 from tablesync.sources.versions import VersionedTable
+from tablesync.streaming.billing_stream import utc_day
 
 
 def _extract(spark: SparkSession, root: str, feed: str) -> DataFrame:
@@ -219,6 +221,18 @@ def merge_corporate_customers(spark: SparkSession, root: str, work: str | None =
     return _twice(spark, root, "corporate_customers", work)
 
 
+def corporate_incremental_sync(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Corporate customers after one sync per month, each of which reads only the clients changed since the last."""
+    work = work or scratch_dir(spark, "corporate-incremental")
+    changes = Sources(spark, root)["source_change"]
+    target = VersionedTable(spark, f"{work}/corporate_customers", corporate.TARGET_SCHEMA)
+    month = F.trunc(utc_day(F.col("changed_at")), "month")
+    months = changes.where("source_table = 'corp_client'").select(month.alias("month")).distinct().orderBy("month")
+    for (first,) in months.collect():
+        corporate.sync_changed_clients(target, changes, first, (first + dt.timedelta(days=31)).replace(day=1))
+    return target.read_or(spark.createDataFrame([], corporate.TARGET_SCHEMA))
+
+
 def merge_corporate_trimmed_keys(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """As the corporate customer merge, with company ids trimmed before matching."""
     return _twice(spark, root, "corporate_customers", work, trim_keys=True)
@@ -454,6 +468,12 @@ def provision_missing_users(spark: SparkSession, root: str, work: str | None = N
     return reports.provision_missing_users(target.read(merged.version), none_yet)
 
 
+def customer_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's links, monthly charges and installed equipment."""
+    src = Sources(spark, root)
+    return reports.customer_portfolio(src["crm_customer"], src["customer_link"], src["equipment"])
+
+
 def installed_equipment_by_zone(spark: SparkSession, root: str) -> DataFrame:
     """Installed equipment per zone and catalogue item."""
     src = Sources(spark, root)

@@ -1,7 +1,8 @@
 """Running merges against versioned targets.
 
-Each accepted run is published as the target's next version; a rejected run
-publishes nothing, so the target stays as it was. Every run reads the target
+The next version is written before it is known whether the merge is valid, because
+its conflicts are counted in the same pass. An accepted run then makes it visible; a
+rejected run removes it, so the target stays as it was. Every run reads the target
 from its published files, which also cuts the lineage between runs.
 """
 
@@ -9,16 +10,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tablesync.operators.audit import observed
 from tablesync.operators.upsert import (
     MergeSpec,
     MergeStats,
+    action_counts,
     conflicting_target_rows,
     dedupe_source,
     empty_target,
-    upsert,
+    marked_merge,
 )
 from tablesync.sources.versions import Version, VersionedTable
 
@@ -45,6 +46,20 @@ def report_rejected_keys(target: VersionedTable, base: DataFrame, source: DataFr
     return report.publish(conflicting_target_rows(base, source, spec, show=keys))
 
 
+def publish_merge(target: VersionedTable, base: DataFrame, source: DataFrame, spec: MergeSpec,
+                  tag: str | None = None) -> tuple[MergeStats, Version | None]:
+    """Write ``base`` merged with ``source`` and publish it, unless a target row met several source rows."""
+    source, spec = pin_deduplicated(target, source, spec)
+    counts = Observation(f"merge_{spec.name}")
+    merged = marked_merge(base, source, spec).observe(counts, *action_counts()).select(*spec.columns)
+    written = target.write(merged, tag=tag)
+    stats = MergeStats(**counts.get)
+    if stats.rejected:
+        target.discard(written)
+        return stats, None
+    return stats, target.complete(written)
+
+
 def merge_into(target: VersionedTable, source: DataFrame, spec: MergeSpec,
                initial: DataFrame | None = None) -> RunResult:
     """One merge of ``source`` into the target's current version, published if accepted.
@@ -56,20 +71,18 @@ def merge_into(target: VersionedTable, source: DataFrame, spec: MergeSpec,
     base = target.read()
     if base is None:
         base = initial if initial is not None else empty_target(spark, spec)
-    outcome = upsert(base, source, spec, on_conflict="keep")
-    if outcome.stats.rejected:
+    stats, version = publish_merge(target, base, source, spec)
+    if version is None:
         rejected = report_rejected_keys(target, base, source, spec)
-        return RunResult(0, outcome.stats, "rejected", outcome.stats.target_rows, None, rejected)
-    counted, written = observed(outcome.table, f"published_{spec.name}")
-    version = target.publish(counted)
-    return RunResult(0, outcome.stats, "ok", int(written.get["rows"]), version)
+        return RunResult(0, stats, "rejected", stats.target_rows, None, rejected)
+    return RunResult(0, stats, "ok", stats.result_rows, version)
 
 
 def pin_deduplicated(target: VersionedTable, source: DataFrame,
                      spec: MergeSpec) -> tuple[DataFrame, MergeSpec]:
     """Write the one-row-per-key source once, beside the target, for repeated use.
 
-    The guard and the merge of every run then read the same reduced snapshot
+    Both halves of the merge, and every later run, then read the same reduced snapshot
     instead of sorting the source again each time.
     """
     if not spec.dedupe:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablesync.functions.keys import folded_text
 from tablesync.functions.text import TARGET_TEXT_WIDTH, rtrim_spaces, trim_spaces
@@ -210,6 +211,43 @@ def equipment_by_zone(equipment: DataFrame, links: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("links"), F.sum("quantity").alias("quantity")))
 
 
+def customer_portfolio(customers: DataFrame, links: DataFrame, equipment: DataFrame) -> DataFrame:
+    """Each customer's number of links, their monthly charges and the equipment installed on them.
+
+    A missing charge or quantity counts as 0, and so does everything of a customer without links.
+    Equipment is added up per link first, so that a link with very much of it is one row afterwards.
+    """
+    nothing = F.lit(0)
+    installed = equipment.groupBy("link_record_id").agg(F.sum(F.coalesce("quantity", nothing)).alias("equipment"))
+    owned = (links.join(installed, "link_record_id", "left").groupBy("cust_record_id")
+             .agg(F.count(nothing).alias("links"), F.sum("mrc").alias("monthly_charge"), F.sum("equipment").alias("equipment")))
+    return customers.join(owned, "cust_record_id", "left").select(
+        "cust_record_id", "customer_id", "customer_name", F.coalesce("links", nothing).cast("bigint").alias("links"),
+        F.coalesce("monthly_charge", nothing).cast("decimal(22,2)").alias("monthly_charge"),
+        F.coalesce("equipment", nothing).cast("bigint").alias("equipment"))
+
+
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """Per column of ``table``: rows, filled and different values, and the characters of text columns.
+
+    Values are counted one by one before they are counted per column, so a very common one is one row per task.
+    """
+    text = {f.name for f in table.schema.fields if isinstance(f.dataType, T.StringType)}
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("place"), F.col(c).cast("string").alias("value"))
+                                for i, c in enumerate(table.columns)])).alias("cell")
+    values = table.select(cells).groupBy("cell.place", "cell.value").agg(F.count(F.lit(1)).alias("n"))
+    found = values.groupBy("place").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"),
+        F.count("value").alias("distinct_values"), F.sum(F.col("n") * F.length("value")).alias("characters"))
+    columns = table.sparkSession.createDataFrame([(i, c, c in text) for i, c in enumerate(table.columns)],
+                                                 "place int, column_name string, is_text boolean")
+    zero = F.lit(0).cast("bigint")
+    return columns.join(found, "place", "left").select(
+        F.lit(name).alias("table_name"), "column_name",
+        *[F.coalesce(c, zero).alias(c) for c in ("row_count", "filled", "distinct_values")],
+        F.when(F.col("is_text"), F.coalesce("characters", zero)).alias("characters"))
+
+
 def prunable_versions(cycle_log: DataFrame, reads: DataFrame, keep: int = 3) -> DataFrame:
     """Logged target versions older than the last ``keep`` complete ones that no open read uses.
 

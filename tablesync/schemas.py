@@ -65,7 +65,8 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         "link_name string, customer_address string, contact string"),
 }
 
-# Tables the inventory side keeps: the survey target, the log of sync runs and the reads of stored versions.
+# Tables the inventory side keeps: the survey target, the log of sync runs, the reads of stored versions,
+# and the changes that the sources report (removed billing accounts, new states of corporate clients).
 INVENTORY_SCHEMAS: dict[str, T.StructType] = {
     "inv_survey": _schema(
         "link_name string, item_code string, link_record_id bigint, link_id string, "
@@ -75,6 +76,9 @@ INVENTORY_SCHEMAS: dict[str, T.StructType] = {
         "ended_at timestamp, outcome string, size_bytes bigint"),
     "target_read": _schema(
         "target_id bigint, version bigint, reader string, opened_at timestamp, closed_at timestamp"),
+    "source_change": _schema(
+        "change_no bigint, source_table string, changed_at timestamp, loaded_at timestamp, customer_id string, "
+        "company_name string, contact_person string, mobile string, email string, status int"),
 }
 
 # Feed layouts: extract, staging snapshot and target share one schema.

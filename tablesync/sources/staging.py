@@ -84,18 +84,28 @@ def stage_optional(read: Callable[[], DataFrame], staging: VersionedTable,
                    by_position: bool = True, tag: str | None = None) -> StagedSnapshot:
     """Stage a source that may be unreachable, falling back to the last snapshot.
 
-    The read is lazy, so both the read and the staging write happen inside the
-    fallback: a source that fails only once rows are pulled still falls back.
-    An empty but readable source is not a failure. The error is kept on the
-    result for the audit, never discarded. Without an earlier snapshot there is
-    nothing to fall back to and the error propagates.
+    Only a failed read falls back. Rows are read while they are staged, so on an error
+    the source is read once more by itself: if that works, staging is at fault, or a value
+    that doesn't fit, and the error propagates. An empty but readable source is not a failure.
+    The read error is kept on the result for the audit. Without an earlier snapshot there
+    is nothing to fall back to and the error propagates too.
     """
     try:
         return stage(read(), staging, by_position, tag)
-    except Exception as exc:
+    except Exception:
+        error = _read_error(read)
         previous = staging.latest()
-        if previous is None:
+        if error is None or previous is None:
             raise
         table = staging.read(previous)
         rows = table.count()
-        return StagedSnapshot(table, previous, rows, rows, error=f"{type(exc).__name__}: {exc}")
+        return StagedSnapshot(table, previous, rows, rows, error=f"{type(error).__name__}: {error}")
+
+
+def _read_error(read: Callable[[], DataFrame]) -> Exception | None:
+    """What goes wrong when all rows are read and put nowhere."""
+    try:
+        read().write.format("noop").mode("overwrite").save()
+    except Exception as exc:
+        return exc
+    return None

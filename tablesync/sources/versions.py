@@ -1,14 +1,18 @@
 """Versioned Parquet tables: staging snapshots and merge targets.
 
 A table is a folder of version folders ``v<number>[-t<tag>]-<token>``. A version is
-written into a folder of its own and counts only once Spark's job commit has
-written ``_SUCCESS`` into it, so readers see the previous version whole until
+written into a folder of its own and counts only once ``_SUCCESS`` has been
+written into it, after Spark's job has committed and any check of its rows has passed. So readers see the previous version whole until
 the new one is complete, and a half-written folder (a crashed or failed job)
 is never read. Nothing is overwritten in place and earlier versions stay
 readable. The newest complete version is the table's current state.
 
 One writer per table is assumed; the token keeps a retried write of the same
 version number from colliding with a partial folder left by an earlier try.
+A reader that needs a version for longer holds it open with ``reading``. ``prune``
+then removes old versions that nobody reads, but only those that this process wrote;
+a retention job of your own can remove what earlier processes left.
+
 Folders are listed through the Hadoop FileSystem API, so the same code works
 on HDFS, object stores and local disks.
 """
@@ -17,7 +21,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -26,6 +32,10 @@ _TAG = r"[A-Za-z0-9_.-]+"
 _VERSION_DIR = re.compile(rf"^v(\d{{12}})(?:-t({_TAG}))?-([0-9a-f]{{12}})$")
 
 
+# Every version folder that this process began to write, complete or not.
+_written_here: set[str] = set()
+
+
 def valid_tag(tag: str) -> str:
     """``tag`` itself, or a ``ValueError`` if a version's folder name can't carry it."""
     if not re.fullmatch(_TAG, tag):
@@ -135,9 +145,68 @@ class VersionedTable:
         job fails, the folder stays incomplete and readers keep the old version.
         ``tag`` (letters, digits, ``_``, ``.`` and ``-``) records which run wrote it.
         """
+        return self.complete(self.write(df, number, tag))
+
+    def write(self, df: DataFrame, number: int | None = None, tag: str | None = None) -> Version:
+        """Write ``df`` as a version that nobody sees until ``complete`` is called; ``discard`` removes it instead."""
         n = self.next_number() if number is None else number
         label = f"-t{valid_tag(tag)}" if tag else ""
         path = f"{self.root}/v{n:012d}{label}-{uuid.uuid4().hex[:12]}"
         out = df if self.schema is None else df.select(*self.schema.names)
-        out.write.mode("errorifexists").parquet(path)
-        return Version(n, path, True, tag)
+        _written_here.add(path)
+        (out.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+         .parquet(path))
+        return Version(n, path, False, tag)
+
+    def complete(self, version: Version) -> Version:
+        """Let readers see a written version."""
+        self._fs().create(self._path(f"{version.path}/_SUCCESS"), False).close()
+        return replace(version, complete=True)
+
+    def discard(self, version: Version) -> None:
+        """Remove a version's folder, if this process wrote it."""
+        if version.path in _written_here:
+            self._fs().delete(self._path(version.path), True)
+            _written_here.discard(version.path)
+
+    # -- retention ---------------------------------------------------------------------------
+    def _readers(self) -> str:
+        return f"{self.root}/_readers"
+
+    @contextmanager
+    def reading(self, version: Version | int | None = None) -> Iterator[DataFrame]:
+        """A version as a DataFrame (default: the newest) that no ``prune`` removes before the block ends."""
+        while True:
+            chosen = self.latest() if version is None else next(
+                (v for v in self.complete_versions() if version in (v, v.number)), None)
+            if chosen is None:
+                raise LookupError(f"{self.root} has no such complete version: {version}")
+            marker = self._path(f"{self._readers()}/{chosen.path.rsplit('/', 1)[1]}.{uuid.uuid4().hex[:12]}")
+            self._fs().create(marker, False).close()
+            # Another process may have pruned it just before the marker was there.
+            if self._fs().exists(self._path(f"{chosen.path}/_SUCCESS")):
+                break
+            self._fs().delete(marker, False)
+        try:
+            yield self.read(chosen)
+        finally:
+            self._fs().delete(marker, False)
+
+    def _being_read(self) -> set[str]:
+        markers = self._fs().globStatus(self._path(f"{self._readers()}/v*")) or []
+        return {m.getPath().getName().rsplit(".", 1)[0] for m in markers}
+
+    def prune(self, keep: int = 3) -> list[Version]:
+        """Remove versions older than the newest ``keep`` complete ones that nobody reads; returns them.
+
+        Half-written versions of that age go too. Versions that another process wrote stay.
+        """
+        done = self.complete_versions()
+        if keep < 1 or len(done) < keep:
+            return []
+        in_use = self._being_read()
+        old = [v for v in self.versions() if v.number < done[-keep].number and v.path in _written_here
+               and v.path.rsplit("/", 1)[1] not in in_use]
+        for version in old:
+            self.discard(version)
+        return old
