@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
 import duckdb
@@ -9,7 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
+from tablesync import cli
+from tablesync.plans.feeds import merge_spec
 from tablesync.plans.pipelines import SyncLayout, audit_log, sync_customers
+from tablesync.plans.reports import column_profile
 from tablesync.sources import jdbc
 from tablesync.sources.tables import SchemaMismatch, read_table
 
@@ -107,3 +111,37 @@ def test_a_sync_reads_databases_and_survives_an_unreachable_billing_one(spark, w
     assert audit_log(SyncLayout(spark, f"{work}/targets")).where("error LIKE '%missing%'").count() > 0
     with pytest.raises(SchemaMismatch):
         sync(erp=gone, billing=billing)
+
+
+def test_the_command_line_loads_targets_and_a_failed_load_keeps_earlier_rows(spark, work):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    spark.createDataFrame([(json.dumps({"url": url}),)], "value string").write.text(f"{work}/inventory.json")
+    for name in ("corporate_customers", "corporate_circuits"):
+        schema = SyncLayout(spark, work).target(merge_spec(name)).schema
+        spark.createDataFrame([], schema).write.format("jdbc").option("url", url).option("dbtable", name).save()
+    run = cli.arguments(["corporate", "--sources", data_dir("sf0.001"), "--targets", f"{work}/targets", "--trim-keys",
+                         "--one-row-per-key", "--load-into", f"{work}/inventory.json", "--keep-versions", "1"])
+
+    def loaded():
+        rows = [jdbc.read_query(spark, url, f"SELECT * FROM {name}").collect() for name in ("corporate_customers", "corporate_circuits")]
+        return [sorted(map(tuple, table), key=repr) for table in rows]
+
+    layout = SyncLayout(spark, f"{work}/targets")
+    for _ in range(2):
+        audit = {r["feed"]: r for r in cli.run(run, spark, uuid.uuid4().hex)}
+        assert loaded() == [sorted(map(tuple, table.read().collect()), key=repr) for table in layout.loadable().values()]
+        assert audit["corporate_circuits_load"]["status"] == "ok" and len(layout.loadable()["corporate_customers"].versions()) == 1
+    before = loaded()
+    jdbc._execute(spark, jdbc.Database(url), ["DROP TABLE corporate_circuits"])
+    with pytest.raises(Exception, match="(?i)corporate_circuits"):
+        cli.run(run, spark, uuid.uuid4().hex)
+    assert sorted(map(tuple, jdbc.read_query(spark, url, "SELECT * FROM corporate_customers").collect()), key=repr) == before[0]
+    assert audit_log(layout).where("feed = 'corporate_circuits_load' AND status = 'failed' AND error IS NOT NULL").count() == 1
+
+
+def test_a_profile_counts_every_value_as_stored(spark):
+    rows = [("a", 1), ("A", 1), ("a ", None), ("", 2), (None, 2), ("e\u0301", 2), ("\U0001f600", 2)]
+    profile = column_profile(spark.createDataFrame(rows, "name string, n int"), "t").collect()
+    assert {tuple(r) for r in profile} == {("t", "name", 7, 6, 6, 7), ("t", "n", 7, 6, 2, None)}
+    nothing = column_profile(spark.createDataFrame([], "name string, n int"), "t").collect()
+    assert {tuple(r) for r in nothing} == {("t", "name", 0, 0, 0, 0), ("t", "n", 0, 0, 0, None)}

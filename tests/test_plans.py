@@ -7,7 +7,10 @@ import re
 import pytest
 from compare import data_dir
 
+from tablesync.operators.upsert import marked_merge
 from tablesync.plans import jobs
+from tablesync.plans.feeds import merge_spec
+from tablesync.schemas import FEED_SCHEMAS
 from tablesync.sources.tables import read_table
 
 READ_ONLY_JOBS = [
@@ -57,3 +60,16 @@ def test_outages_sort_no_more_than_a_day_of_cycles_at_once(spark):
     plan = jobs.sync_outages(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     windows = [spec for spec in re.findall(r"windowspecdefinition\(([^)]*)", plan) if "cycle_ts" in spec or "last_success" in spec]
     assert windows and all("day#" in spec for spec in windows)
+
+
+def test_a_merge_reads_either_table_twice(spark, work):
+    schema = FEED_SCHEMAS["billing_customers"]
+    master = read_table(spark, data_dir("sf0.001"), "billing_customer")
+    for side in ("target", "source"):
+        master.write.parquet(f"{work}/{side}")
+    target, source = (spark.read.schema(schema).parquet(f"{work}/{side}") for side in ("target", "source"))
+    text = plan(marked_merge(target, source, merge_spec("billing_customers")))
+    reads = re.findall(r"FileScan parquet \[([^]]*)\].*?/(target|source)\]", text)
+    assert sorted(side for _, side in reads) == ["source", "source", "target", "target"], text
+    # One of the target's reads is for its keys alone.
+    assert sorted(columns.count(",") for columns, side in reads if side == "target") == [0, len(schema) - 1]

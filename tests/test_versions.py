@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tablesync.schemas import schema_of
+from tablesync.sources import versions
 from tablesync.sources.staging import StagingFailed, load_by_position, stage, stage_optional
 from tablesync.sources.versions import VersionedTable
 
@@ -62,6 +63,57 @@ def test_optional_source_falls_back_and_records_the_error(spark, work):
     assert empty.error is None and empty.staged == 0
 
 
+def test_an_optional_source_that_can_be_read_does_not_fall_back(spark, work):
+    staging = VersionedTable(spark, f"{work}/stage", S)
+    stage_optional(lambda: spark.createDataFrame([(1, "a")], S), staging)
+    # The rows can be read, but one value doesn't fit the staging column.
+    with pytest.raises(StagingFailed):
+        stage_optional(lambda: spark.createDataFrame([("x", "b")], "id string, name string"), staging)
+    # The rows can be read, but staging can't be written: a file is in the way of its folder.
+    spark.createDataFrame([("in the way",)], "value string").coalesce(1).write.text(f"{work}/blocked")
+    part = next(r.path for r in spark.read.format("binaryFile").load(f"{work}/blocked").select("path").collect())
+    blocked = VersionedTable(spark, part, S)
+    blocked.latest = staging.latest
+    with pytest.raises(Exception, match="(?i)not a directory|parent path|mkdirs|exist"):
+        stage_optional(lambda: spark.createDataFrame([(2, "b")], S), blocked)
+
+
+def test_a_version_is_unseen_until_it_is_completed(spark, work):
+    table = VersionedTable(spark, f"{work}/t", S)
+    table.publish(spark.createDataFrame([(1, "a")], S))
+    rejected = table.write(spark.createDataFrame([(2, "b")], S))
+    assert [tuple(r) for r in table.read().collect()] == [(1, "a")]
+    table.discard(rejected)
+    assert [v.number for v in table.versions()] == [1]
+    accepted = table.write(spark.createDataFrame([(3, "c")], S))
+    table.complete(accepted)
+    assert [tuple(r) for r in table.read().collect()] == [(3, "c")]
+
+
+def test_pruning_keeps_the_newest_versions_and_those_being_read(spark, work, monkeypatch):
+    table = VersionedTable(spark, f"{work}/t", S)
+
+    def publish(n):
+        return table.publish(spark.createDataFrame([(n, None)], S))
+
+    foreign = publish(1)
+    publish(2)
+    table.write(spark.createDataFrame([(3, None)], S))  # never completed, as after a failed run
+    with table.reading(2) as held:
+        assert table.prune(3) == []  # only two are complete
+        for n in (4, 5, 6):
+            publish(n)
+        table.write(spark.createDataFrame([(7, None)], S))
+        monkeypatch.setattr(versions, "_written_here", versions._written_here - {foreign.path})
+        assert [v.number for v in table.prune(3)] == [3]
+        assert [v.number for v in table.versions()] == [1, 2, 4, 5, 6, 7]
+        assert [tuple(r) for r in held.collect()] == [(2, None)]
+    assert [v.number for v in table.prune(3)] == [2]
+    assert table.latest().number == 6
+    with pytest.raises(LookupError), table.reading(2):
+        pass
+
+
 def test_optional_source_without_earlier_snapshot_raises(spark, work):
     staging = VersionedTable(spark, f"{work}/stage", S)
     with pytest.raises(Exception):
