@@ -1,17 +1,15 @@
-"""Near duplicates by SimHash fingerprints and the codes around them.
+"""Near duplicates by SimHash fingerprints, found by multi-index hashing.
 
 A fingerprint has a bit set where over half of the document's shingle hashes
-have it. Two fingerprints that differ in at most ``2 * r`` bits have a code
-between them that is at most ``r`` bits from both. So each fingerprint is
-entered under every code in its Hamming ball of radius ``r``, and the
-fingerprints that meet under a code are linked to the smallest of them after
-their complete distance is verified.
-
-The keys are whole codes, not segments of them. Near copies share segments, so a
-lookup by segment makes pairs that grow with the square of a group. Under a whole
-code at most a ball's worth of different fingerprints (65 at two bits) can meet.
-The price is a ball of entries for each fingerprint: 65 at two bits, 2,081 at four
-and 43,745 at six, so this suits small distances.
+have it. For links of up to ``d`` differing bits it is cut into ``d + 2`` segments. Two
+linked fingerprints then agree in at least two whole segments, so each pair of
+segments is a table, and every fingerprint is entered once in each of them.
+
+Fingerprints that meet in a table are compared in full. Near copies often agree in the
+same segments by the thousand, and comparing all of them would grow with the square of
+their number. In such a crowded place each fingerprint is entered again, under all codes
+in a small Hamming ball over the segments that may still differ, and linked to one
+fingerprint near that code. That finds the same groups in linear time.
 """
 
 from __future__ import annotations
@@ -52,22 +50,50 @@ def fingerprint(text: bytes, words: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def _ball(radius: int) -> list[int]:
-    """Every change of up to ``radius`` bits, as signed 64-bit masks."""
-    masks = [sum(1 << b for b in some) for n in range(radius + 1) for some in combinations(range(BITS), n)]
-    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
+def _signed(mask: int) -> int:
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
-def linked_fingerprints(codes: DataFrame, max_bits: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect all different ``codes.code`` within ``max_bits`` bits."""
-    if max_bits % 2:
-        raise ValueError("max_bits must be even: the ball around a code reaches half of it on either side")
-    near = codes.select("code", F.explode(F.array(*map(F.lit, _ball(max_bits // 2)))).alias("mask"))
-    met = near.select("code", F.col("code").bitwiseXOR(F.col("mask")).alias("key"))
-    low = F.min("code").over(Window.partitionBy("key"))
-    return (met.select("code", low.alias("low")).where("code != low")
-            .where(F.bit_count(F.col("code").bitwiseXOR(F.col("low"))) <= max_bits)
-            .select(F.col("low").alias("a"), F.col("code").alias("b")))
+def _tables(max_bits: int) -> list[int]:
+    """For each table the bits that its fingerprints agree in: two of ``max_bits + 2`` segments."""
+    edges = [BITS * i // (max_bits + 2) for i in range(max_bits + 3)]
+    segments = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
+    return [one | other for one, other in combinations(segments, 2)]
+
+
+def _ball(fixed: int, radius: int) -> list[tuple[int, int]]:
+    """Every change of up to ``radius`` bits outside ``fixed``, with the number of bits."""
+    free = [1 << bit for bit in range(BITS) if not fixed >> bit & 1]
+    return [(_signed(sum(some)), n) for n in range(radius + 1) for some in combinations(free, n)]
+
+
+def linked_fingerprints(codes: DataFrame, max_bits: int, crowd: int = 64) -> DataFrame:
+    """Links (``a``, ``b``) that connect all different ``codes.code`` within ``max_bits`` bits, and no others.
+
+    Where more than ``crowd`` fingerprints meet, balls take the place of comparisons; the groups are the
+    same. A ball has 33 codes at two bits and about 900 at four, so this suits small distances.
+    """
+    tables = _tables(max_bits)
+    places = F.array(*[F.struct(F.lit(i).alias("table"), F.col("code").bitwiseAND(F.lit(_signed(mask))).alias("key"))
+                       for i, mask in enumerate(tables)])
+    entries = codes.select("code", F.explode(places).alias("place")).select("code", "place.*")
+    shared = entries.groupBy("table", "key").agg(F.count("*").alias("n")).where("n > 1")
+    met = entries.join(shared, ["table", "key"]).checkpoint()
+
+    few = met.where(F.col("n") <= crowd).select("table", "key", "code")
+    pairs = (few.withColumnRenamed("code", "a").join(few.withColumnRenamed("code", "b"), ["table", "key"])
+             .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)))
+
+    # The halfway code of a link is in both balls. An end that is at most half the distance away (rounded
+    # down) is within the whole distance of every other fingerprint there, so all are linked to such a one.
+    ball = codes.sparkSession.createDataFrame(
+        [(i, change, n) for i, mask in enumerate(tables) for change, n in _ball(mask, (max_bits + 1) // 2)],
+        "table int, change long, changed int")
+    near = (met.where(F.col("n") > crowd).join(F.broadcast(ball), "table")
+            .select("table", "code", "changed", F.col("code").bitwiseXOR(F.col("change")).alias("halfway")))
+    hub = F.min(F.when(F.col("changed") <= max_bits // 2, F.col("code"))).over(Window.partitionBy("table", "halfway"))
+    spokes = near.select(hub.alias("a"), F.col("code").alias("b")).where("a != b")
+    return pairs.select("a", "b").unionByName(spokes)
 
 
 def near_groups(docs: DataFrame, words: int, max_bits: int, text: str = "text",

@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -68,22 +69,23 @@ def test_fingerprint_matches_its_definition():
     assert simhash.fingerprint("É a b".encode(), 3) != simhash.fingerprint("é a b".encode(), 3)
 
 
-def test_links_connect_exactly_what_is_within_the_distance(spark):
+@pytest.mark.parametrize("bits, crowd", [(1, 64), (1, 1), (2, 64), (2, 1), (3, 64), (3, 2), (4, 64), (4, 3)])
+def test_links_connect_exactly_what_is_within_the_distance(spark, bits, crowd):
     rng = random.Random(5)
     codes = set()
     for _ in range(60):
         code = rng.getrandbits(64)
         for _ in range(5):
             codes.add(code)
-            code ^= sum(1 << b for b in rng.sample(range(64), rng.randint(1, 3)))
+            code ^= sum(1 << b for b in rng.sample(range(64), rng.randint(1, bits + 1)))
     signed = {c: c - (1 << 64) if c >> 63 else c for c in codes}
-    links = simhash.linked_fingerprints(spark.createDataFrame([(s,) for s in signed.values()], "code long"), 2)
+    links = simhash.linked_fingerprints(spark.createDataFrame([(s,) for s in signed.values()], "code long"), bits, crowd)
     roots = {r["node"]: r["root"] for r in component_roots(links).collect()}
 
     group = {c: c for c in codes}  # brute force over all pairs
     for _ in codes:
         for a in codes:
-            group[a] = min((group[b] for b in codes if (a ^ b).bit_count() <= 2), key=signed.get)
+            group[a] = min((group[b] for b in codes if (a ^ b).bit_count() <= bits), key=signed.get)
     assert {s: roots.get(s, s) for s in signed.values()} == {signed[c]: signed[g] for c, g in group.items()}
 
 
