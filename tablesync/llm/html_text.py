@@ -12,23 +12,27 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from bisect import bisect_left, bisect_right
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.DOTALL)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-PARTS = re.compile(r"[a-z]+")
+# A quote opens a value only after an equals sign. A tag, declaration or comment that never ends takes the rest of
+# the page. Nothing here goes back over text it has read.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)"""
+                   r"""((?>[^>=]++|=\s*+(?>"[^"]*+"|'[^']*+'|[^\s>]*+))*+)(?:>|\Z)""", re.DOTALL)
+NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements whose inside is never text of the page. Raw ones hold no tags and run to the page's end if not closed.
 RAW = {"script", "style", "title", "textarea", "iframe"}
 SILENT = RAW | {"noscript", "template", "select", "datalist", "option", "button", "svg", "object", "canvas", "audio", "video",
                 "annotation", "annotation-xml"}
-# An option needs no end tag: the next option or the end of its list ends it.
 OPTION_END = re.compile(r"</option\s*>|(?=<(?:option|optgroup|/optgroup|/datalist|/select)\b)", re.IGNORECASE)
 # Elements that never have an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -47,32 +51,44 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 CONTENT_TAGS = {"article": 4.0, "main": 2.0}
 OTHER_TAGS = {"nav": -12.0, "header": -6.0, "footer": -12.0, "aside": -12.0, "form": -12.0, "menu": -12.0, "dialog": -12.0}
 CONTENT_NAMES = {"article": 2.0, "content": 1.0, "entry": 1.0, "post": 1.0, "story": 2.0, "main": 1.0}
+# In the singular; plurals and compounds such as "user-comments" and "mainNav" count too.
 OTHER_NAMES = dict.fromkeys(
-    ["ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
-     "cookie", "cookies", "disclaimer", "footer", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
-     "notice", "pagination", "popup", "promo", "promoted", "related", "replies", "search", "share", "sharing", "sidebar",
-     "signup", "social", "sponsor", "sponsored", "subscribe", "tags", "widget"], -12.0)
-# Words that may stand beside those in a name of the same meaning, as in "site-footer". Other names, such as
-# "with-sidebar", say what is near or inside.
-BESIDE = {"area", "article", "bar", "block", "body", "box", "entry", "form", "links", "list", "page", "post", "section", "site",
-          "story", "text", "top"}
-# An article or main element halves what the names around it say. A name is void if its element holds
-# this share of the page's plain text, and at least so many words: then it names a wrapper.
-INHERITED, WRAPPED, LONG_TEXT = 0.5, 0.8, 100
+    ["ad", "advert", "advertisement", "banner", "breadcrumb", "byline", "comment", "consent", "cookie", "disclaimer", "footer",
+     "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pager", "pagination", "popup",
+     "promo", "promoted", "recommended", "related", "reply", "respond", "search", "share", "sharing", "sidebar", "signup",
+     "social", "sponsor", "sponsored", "subscribe", "tag", "toolbar"], -12.0)
+# Beside "header": that of the site and not of an article.
+SITE = {"global", "site", "top"}
+# A name with one of these says what is near or inside, as "with-sidebar" does.
+ABOUT_OTHERS = {"has", "hide", "no", "show", "with", "without"}
+# Comments are often articles too, so an article inside doesn't make them a wrapper of the page's own one.
+OF_READERS = {"comment", "reply", "respond"}
 HEADING = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PER_WORD, MOST_WORDS, LINKED, BIAS = 0.05, 40, -4.0, 0.5
 # Smoothness: between neighbours, and more for those under one parent.
 NEXT_TO, SAME_PARENT = 0.2, 0.6
+_NONE = 1e-9
 
 
 @dataclass
 class Region:
-    """An element whose name speaks against its text, or an article inside one."""
+    """An element whose name speaks against its text."""
 
     outer: Region | None
     weight: float
-    inherited: float = 1.0
-    words: int = 0
+    of_readers: bool
+
+
+@dataclass
+class Element:
+    """An open element: evidence summed over it and all around it, and its nearest container in the stack."""
+
+    name: str
+    number: int = 0
+    evidence: float = 0.0
+    linked: bool = False
+    region: Region | None = None
+    box: int = 0
 
 
 @dataclass
@@ -87,27 +103,32 @@ class Block:
     linked: int = 0
 
 
-def blocks(page: str) -> tuple[list[Block], list[Region]]:
-    """The text blocks and the regions of a page in order; unclosed and stray tags are forgiven."""
-    # Open elements: name, number, summed evidence, whether inside a link, region.
-    stack: list[tuple] = [("", 0, 0.0, False, None)]
-    found: list[Block] = []
-    regions: list[Region] = []
+def blocks(page: str) -> list[Block]:
+    """The text blocks of a page in order; unclosed and stray tags are forgiven."""
+    stack, opened, found, regions = [Element("")], Counter(), [], []
     open_block, at, number = None, 0, 0
-    endless: set[str] = set()
+    silent_ends: dict[str, dict[int, int]] = {}
+    # Where the page's own text is: the regions around the first main element, article and heading.
+    around: dict[str, Region | None] = {}
 
     def say(raw: str) -> None:
         nonlocal open_block
         if not raw or open_block is None and raw.isspace():
             return
+        top = stack[-1]
         if open_block is None:
-            outer = next(e for e in reversed(stack) if e[0] not in INLINE)
-            open_block = Block(outer[1], stack[-1][2], outer[0] in HEADING, stack[-1][4])
+            outer = stack[top.box]
+            open_block = Block(outer.number, top.evidence, outer.name in HEADING, top.region)
             found.append(open_block)
         open_block.text.append(raw)
-        if stack[-1][3]:
+        if top.linked:
             open_block.linked += len(raw)
 
+    def close_from(place: int) -> None:
+        for element in stack[place:]:
+            opened[element.name] -= 1
+        del stack[place:]
+
     while token := TOKEN.search(page, at):
         say(page[at:token.start()])
         at = token.end()
@@ -115,107 +136,120 @@ def blocks(page: str) -> tuple[list[Block], list[Region]]:
             continue
         name, closing = token[2].lower(), bool(token[1])
         if name in SILENT and not closing:
-            if name not in endless and not (name == "svg" and token[3].endswith("/")):
-                end = _silent_end(page, name, at)
-                if end is None:
-                    endless.add(name)
-                else:
-                    at = end
+            if name in RAW:
+                end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
+                at = end.end() if end else len(page)
+            else:
+                if name not in silent_ends:
+                    silent_ends[name] = _silent_ends(page, name)
+                at = silent_ends[name].get(at, at)
             continue
         if name not in INLINE:
             open_block = None
         elif name in VOID:
             say(" ")
         if closing:
-            if any(e[0] == name for e in stack):
-                while stack.pop()[0] != name:
-                    pass
+            if opened[name]:
+                place = len(stack) - 1
+                while stack[place].name != name:
+                    place -= 1
+                close_from(place)
         elif name not in VOID and not token[3].endswith("/"):
             if name not in INLINE:
-                _end_open(stack, {"p"} | HEADING if name not in SIBLINGS else SIBLINGS[name] | {"p"})
+                ended = {"p"} | HEADING if name not in SIBLINGS else SIBLINGS[name] | {"p"}
+                if stack[stack[-1].box].name in ended:
+                    close_from(stack[-1].box)
             number += 1
-            _, _, around, linked, region = stack[-1]
-            weight, against = _evidence(name, token[3], around)
-            if against or region and name in CONTENT_TAGS:
-                region = Region(region, against, INHERITED if name in CONTENT_TAGS else 1.0)
+            top = stack[-1]
+            weight, against, of_readers = _evidence(name, token[3], top.evidence)
+            region = top.region
+            if name in ("main", "h1") or name == "article" and name not in around and not _of_readers(region):
+                around.setdefault(name, region)
+            if against:
+                region = Region(region, against, of_readers)
                 regions.append(region)
-            stack.append((name, number, around + weight, linked or name == "a", region))
+            box = stack[-1].box if name in INLINE else len(stack)
+            stack.append(Element(name, number, top.evidence + weight, top.linked or name == "a", region, box))
+            opened[name] += 1
     say(page[at:])
-    return found, regions
+    _judge_names(regions, around)
+    return found
+
 
+def _silent_ends(page: str, name: str) -> dict[int, int]:
+    """Where each silent element of this name ends, by the end of its start tag.
 
-def _silent_end(page: str, name: str, at: int) -> int | None:
-    """Where a silent element opened before ``at`` ends; none if it has no end tag and may hold text of the page."""
+    One without an end tag of its own ends at the next one; if there is none, it may hold text of the page.
+    """
     if name == "option":
-        end = OPTION_END.search(page, at)
-        return end.end() if end else None
-    if name in RAW:
-        end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
-        return end.end() if end else len(page)
-    depth, first = 1, None
-    for tag in re.compile(rf"<(/?){name}(?=[\s/>])[^>]*?(/?)>", re.IGNORECASE).finditer(page, at):
+        # It needs no end tag: the next option or the end of its list ends it.
+        starts = re.compile(r"<option(?=[\s/>])[^>]*>", re.IGNORECASE)
+        ends = [(m.start(), m.end()) for m in OPTION_END.finditer(page)]
+        begins = [start for start, _ in ends]
+        return {m.end(): ends[i][1] for m in starts.finditer(page) if (i := bisect_left(begins, m.end())) < len(ends)}
+    found, waiting, closes = {}, [], []
+    for tag in re.compile(rf"<(/?){name}(?=[\s/>])[^>]*?(/?)>", re.IGNORECASE).finditer(page):
         if tag[1]:
-            depth -= 1
-            first = first or tag.end()
-            if not depth:
-                return tag.end()
+            closes.append(tag.end())
+            if waiting:
+                found[waiting.pop()] = tag.end()
         elif not (name == "svg" and tag[2]):
-            depth += 1
-    return first
+            waiting.append(tag.end())
+    for start in waiting:
+        if (i := bisect_right(closes, start)) < len(closes):
+            found[start] = closes[i]
+    return found
 
 
-def _end_open(stack: list, names: set[str]) -> None:
-    """End the nearest open element of these names unless another container lies between."""
-    for depth in range(len(stack) - 1, 0, -1):
-        if stack[depth][0] in names:
-            del stack[depth:]
-            return
-        if stack[depth][0] not in INLINE:
-            return
+def _singular(part: str) -> str:
+    part = part.lower()
+    return part[:-3] + "y" if part.endswith("ies") else part[:-1] if part.endswith("s") and part[:-1] in OTHER_NAMES else part
 
 
-def _evidence(name: str, attributes: str, around: float) -> tuple[float, float]:
-    """What an element adds to the evidence, and what its class, id and role say against its text."""
-    weight, against = CONTENT_TAGS.get(name, 0.0) + OTHER_TAGS.get(name, 0.0), 0.0
+def _evidence(name: str, attributes: str, around: float) -> tuple[float, float, bool]:
+    """What an element adds to the evidence, what its class, id and role say against its text, and if readers wrote it."""
+    weight, against, of_readers = CONTENT_TAGS.get(name, 0.0) + OTHER_TAGS.get(name, 0.0), 0.0, False
     if name == "header" and around > 0:
         weight = 0.0  # an article's own header holds its title
-    if attributes:
+    if attributes and name not in ("html", "body"):  # whose names tell the kind of page
         for value in NAMES.findall(attributes):
-            for whole in "".join(value).lower().split():
-                parts = PARTS.findall(whole)
-                other = [OTHER_NAMES[part] for part in parts if part in OTHER_NAMES]
-                if other and all(part in OTHER_NAMES or part in BESIDE for part in parts):
-                    against += sum(other)
+            for whole in "".join(value).split():
+                parts = {_singular(part) for part in PARTS.findall(whole)}
+                other = parts & OTHER_NAMES.keys()
+                if (other or "header" in parts and parts & SITE) and not parts & ABOUT_OTHERS:
+                    against += OTHER_NAMES[min(other)] if other else OTHER_TAGS["footer"]
+                    of_readers |= bool(other & OF_READERS)
                 else:
                     weight += sum(CONTENT_NAMES.get(part, 0.0) for part in parts)
-    return weight, against
-
-
-def _judge_names(kept: list[tuple[Block, str]], regions: list[Region]) -> None:
-    """Make each region's weight the sum of what all names around its text say, less those of mere wrappers."""
-    every = 0
-    for block, text in kept:
-        if block.place >= 0 and 2 * block.linked < len(text):
-            words = text.count(" ") + 1
-            every += words
-            if block.region:
-                block.region.words += words
-    for region in reversed(regions):
-        if region.outer:
-            region.outer.words += region.words
+    return weight, against, of_readers
+
+
+def _of_readers(region: Region | None) -> bool:
+    while region and not region.of_readers:
+        region = region.outer
+    return region is not None
+
+
+def _judge_names(regions: list[Region], around: dict[str, Region | None]) -> None:
+    """Sum up what all names around a region's text say, less those of wrappers around the page's own text.
+
+    A page's own text is in its first main element and article, or where its first heading is if it has neither.
+    """
+    for name in ("main", "article") if around.keys() & {"main", "article"} else ("h1",):
+        region = around.get(name)
+        while region:
+            region.weight, region = 0.0, region.outer
     for region in regions:
-        if region.words >= max(LONG_TEXT, WRAPPED * every):
-            region.weight = 0.0
         if region.outer:
-            region.weight += region.inherited * region.outer.weight
+            region.weight += region.outer.weight
 
 
 def content_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Label nodes by a minimum cut; true is the side of the positive costs.
 
-    A node on the wrong side pays its absolute cost, a cut edge its weight. The flow
-    is pushed along shortest paths from nodes with positive cost left to nodes with
-    negative cost left.
+    A node on the wrong side pays its absolute cost, a cut edge its weight. The maximum flow runs
+    from nodes with positive cost left to nodes with negative cost left. Each search measures all
+    distances to the latter at once, and flow is pushed along every shortest path before the next one.
     """
     near: list[dict[int, float]] = [{} for _ in costs]
     for a, b, weight in edges:
@@ -223,36 +257,57 @@ def content_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list
         near[b][a] = near[b].get(a, 0.0) + weight
     left = list(costs)
     while True:
-        came = {node: node for node, cost in enumerate(left) if cost > 1e-9}
-        queue, sink = deque(came), None
-        while queue and sink is None:
+        steps = {node: 0 for node, cost in enumerate(left) if cost < -_NONE}
+        queue = deque(steps)
+        while queue:
             node = queue.popleft()
-            for other, room in near[node].items():
-                if room > 1e-9 and other not in came:
-                    came[other] = node
-                    if left[other] < -1e-9:
-                        sink = other
-                        break
+            for other in near[node]:
+                if other not in steps and near[other][node] > _NONE:
+                    steps[other] = steps[node] + 1
                     queue.append(other)
-        if sink is None:
+        sources = [node for node in steps if left[node] > _NONE]
+        if not sources:
             # What flow can still reach from the content terminal is content.
-            return [node in came for node in range(len(costs))]
-        path = [sink]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(-left[sink], left[path[-1]], *(near[a][b] for b, a in zip(path, path[1:])))
-        left[sink] += flow
-        left[path[-1]] -= flow
-        for b, a in zip(path, path[1:]):
-            near[a][b] -= flow
-            near[b][a] += flow
+            reached = {node for node, cost in enumerate(left) if cost > _NONE}
+            queue = deque(reached)
+            while queue:
+                for other, room in near[queue[0]].items():
+                    if room > _NONE and other not in reached:
+                        reached.add(other)
+                        queue.append(other)
+                queue.popleft()
+            return [node in reached for node in range(len(costs))]
+        ways = {node: iter(list(near[node])) for node in steps}
+        for source in sources:
+            path = [source]
+            while path and left[source] > _NONE:
+                node = path[-1]
+                if left[node] < -_NONE:
+                    hops = list(zip(path, path[1:]))
+                    flow = min(left[source], -left[node], *(near[a][b] for a, b in hops))
+                    left[source] -= flow
+                    left[node] += flow
+                    for a, b in hops:
+                        near[a][b] -= flow
+                        near[b][a] += flow
+                    # Go on from the first edge that is full, or from the start.
+                    full = next((i for i, (a, b) in enumerate(hops) if near[a][b] <= _NONE), len(hops) - 1)
+                    del path[full + 1:]
+                    continue
+                for other in ways[node]:
+                    if steps.get(other) == steps[node] - 1 and near[node][other] > _NONE:
+                        # Keep this edge for the next path too.
+                        ways[node] = chain((other,), ways[node])
+                        path.append(other)
+                        break
+                else:
+                    path.pop()
+                    steps[node] = -2
 
 
 def main_text(page: str) -> str:
     """The content blocks of a page, one per line, character references decoded and white space collapsed."""
-    found, regions = blocks(page)
-    kept = [(block, text) for block in found if (text := " ".join(html.unescape("".join(block.text)).split()))]
-    _judge_names(kept, regions)
+    kept = [(block, text) for block in blocks(page) if (text := " ".join(html.unescape("".join(block.text)).split()))]
     costs, edges, last = [], [], {}
     for i, (block, text) in enumerate(kept):
         words = min(text.count(" ") + 1, MOST_WORDS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 
@@ -30,6 +31,31 @@ def test_names_of_wrappers_do_not_cost_the_article():
         assert html_text.main_text(f"{start}<p>{body}</p></div></article></main></div>{around}") == body.strip(), start
 
 
+def test_side_matter_inside_the_article_goes_however_long_it_is():
+    body, comment = "Rivers carry sand down to the sea.", "I liked this very much, and so did everybody I know. " * 9
+    for name in ("user-comments", "comments", "commentList", "related-posts", "ad-container", "main-nav", "site-header", "share-buttons",
+                 "post-tags", "cookie-notice", "newsletter_signup", "sponsored-content", "replies", "Breadcrumbs", "wp-social-icons"):
+        page = f"<html><body class=single><article><h1>Sand</h1><p>{body}</p><div class='{name}'>{f'<p>{comment}</p>' * 8}</div></article>"
+        assert html_text.main_text(page) == f"Sand\n{body}", name
+        threads = f"<article><h1>Sand</h1><p>{body}</p></article><div id='{name}'>{f'<article><p>{comment}</p></article>' * 8}</div>"
+        assert html_text.main_text(threads) == f"Sand\n{body}", name
+
+
+def test_quotes_in_tags_are_read_as_browsers_do():
+    for tag in ("<p class=it's>", "<p title='a > b'>", '<p title="it\'s > that">', "<p it's fine>", "<p a = 'x>y' b=\"c\">", "<p a=b'c d='>'>"):
+        assert html_text.main_text(f"<article>{tag}Text 'here'.</p><p>\"More\"</p></article>") == "Text 'here'.\n\"More\"", tag
+    assert html_text.main_text("<article><p>Text<a href='") == "Text"
+
+
+def test_pages_of_several_megabytes_take_seconds():
+    cells = "".join(f"<tr><td>{i}<td><a href=/{i}>more</a><td>word number {i}." for i in range(60_000))
+    start = time.perf_counter()
+    for page in (f"<table>{cells}</table>", "<a " * 1_000_000, "<svg><svg></svg>x" * 200_000, "<b><hr>x" * 200_000,
+                 "<div>" * 300_000 + "</i>" * 300_000, "<!x" * 1_000_000, "<p a='" * 500_000):
+        html_text.main_text(page)
+    assert time.perf_counter() - start < 60
+
+
 def test_silent_elements_end_where_they_should():
     for page, text in (
             ("One <svg class='icon'/>two", "One two"),
