@@ -65,7 +65,7 @@ def _tally(words: np.ndarray, codes: np.ndarray, places: np.ndarray,
     counts = np.bincount(same)
     first = np.zeros(len(counts), np.int64)
     first[same[::-1]] = places[::-1]
-    return [b" ".join(words[at:at + length].tolist()) for at in first.tolist()], first, counts
+    return list(map(b" ".join, zip(*(words[first + more] for more in range(length))))), first, counts
 
 
 def _count(lang: str, words: list[bytes], levels: np.ndarray, scan: int, shards: int, longest: int) -> Iterator[pd.DataFrame]:
