@@ -19,11 +19,7 @@ from tablesync.functions.keys import KeyCompare
 from tablesync.functions.text import cut_text, link_label, trim_spaces
 from tablesync.operators import filters, joins, sketches
 from tablesync.operators.replace import replace_keys
-from tablesync.operators.upsert import (
-    conflicting_target_rows,
-    merge_stats,
-    upsert,
-)
+from tablesync.operators.upsert import conflicting_target_rows, merge_stats
 from tablesync.plans import billing, corporate, feeds, reports
 from tablesync.plans.merges import current_target, merge_into, repeated_merges
 from tablesync.plans.pipelines import (
