@@ -21,6 +21,8 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,16 +31,23 @@ from tablesync.session import scratch_dir
 
 SLOTS = 1 << 24
 _NEVER = 255
-_WORDS_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 1 << 24
+_ROWS_AT_ONCE = 1 << 16
 _STOP = b"."
 # A piece ends at any of these; all become one mark that no word can hold.
 _MARKS = bytes.maketrans(b".,;:!?\n\v\f\r", _STOP * 10)
 _COUNTS = "lang string, phrase binary, words int, begun int, slot int, n long"
 
 
-def _pieces(text: str) -> list[bytes]:
-    """The words of a text in lower case (A-Z only), with a mark between pieces and at the end."""
-    return (text.encode().lower().translate(_MARKS).replace(_STOP, b" . ") + b" . ").split()
+def _read(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
+    """The texts as numbers of their words, in lower case (A-Z only), and the words themselves.
+
+    Number 0 is the mark, which stands between pieces and at either end.
+    """
+    marked = (text.lower().translate(_MARKS).replace(_STOP, b" . ") for text in texts)
+    whole = pa.array([b" . ".join([_STOP, *marked, _STOP])], pa.large_string())
+    words = pc.ascii_split_whitespace(whole).flatten().dictionary_encode()
+    return words.indices.to_numpy(), words.dictionary.cast(pa.large_binary()).cast(pa.binary())
 
 
 def _mixed(keys: np.ndarray) -> np.ndarray:
@@ -46,45 +55,39 @@ def _mixed(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(29))
 
 
-def _codes(words: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
-    """A number for every different word of the phrases that start at ``places``."""
-    used = np.zeros(len(words), bool)
-    for more in range(length):
-        used[places + more] = True
-    codes = np.zeros(len(words), np.int64)
-    codes[used] = pd.factorize(words[used])[0]
-    return codes
-
-
-def _tally(words: np.ndarray, codes: np.ndarray, places: np.ndarray,
-           length: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+def _tally(words: pa.Array, text: np.ndarray, places: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The different phrases that start at ``places``, the place of each one's first occurrence, and their counts."""
-    same = codes[places]
+    same = pd.factorize(text[places])[0]
     for more in range(1, length):
-        same = pd.factorize(same * len(words) + codes[places + more])[0]
+        same = pd.factorize(same * len(words) + text[places + more])[0]
     counts = np.bincount(same)
     first = np.zeros(len(counts), np.int64)
     first[same[::-1]] = places[::-1]
-    return list(map(b" ".join, zip(*(words[first + more] for more in range(length))))), first, counts
+    parts = [words.take(pa.array(text[first + more])) for more in range(length)]
+    return pc.binary_join_element_wise(*parts, b" "), first, counts
+
+
+def _rows(lang: str, phrases: pa.Array, words: int, begun: np.ndarray, slots: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+    columns = {"lang": pa.repeat(lang, len(n)), "phrase": phrases, "words": pa.repeat(pa.scalar(words, pa.int32()), len(n)),
+               "begun": pa.array(begun, pa.int32()), "slot": pa.array(slots, pa.int32()), "n": pa.array(n, pa.int64())}
+    return iter(pa.table(columns).to_batches(max_chunksize=_ROWS_AT_ONCE))
 
 
-def _count(lang: str, words: list[bytes], levels: np.ndarray, scan: int, shards: int, longest: int) -> Iterator[pd.DataFrame]:
-    """Counts of the phrases that take part in this scan, over one stretch of words."""
-    last_words = _mixed(np.fromiter(map(zlib.crc32, words, repeat(zlib.crc32(lang.encode()))), np.uint64, len(words)))
-    words = np.array(words, object)
+def _count(lang: str, texts: list[bytes], levels: np.ndarray, scan: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases that take part in this scan, over one stretch of texts."""
+    text, words = _read(texts)
+    hashes = map(zlib.crc32, words.to_pylist(), repeat(zlib.crc32(lang.encode())))
+    keys = last_words = _mixed(np.fromiter(hashes, np.uint64, len(words)))[text]
     # A phrase is known from the first scan on that looks for it: all its parts have had the least count by then.
-    keys, known, begun, every = last_words, words != _STOP, np.zeros(len(words), np.int16), None
+    known, begun = text > 0, np.zeros(len(text), np.int16)
     if scan < shards:
-        yield pd.DataFrame({"lang": [lang], "phrase": [b""], "words": 0, "begun": 0, "slot": -1, "n": known.sum()})
+        yield from _rows(lang, pa.array([b""]), 0, np.array([0]), np.array([-1]), np.array([known.sum()]))
     for length in range(1, longest + 1):
         now = np.flatnonzero(known & (begun <= scan) & (scan < begun + shards))
         slot = (keys & np.uint64(len(levels) - 1)).astype(np.int32)
         if len(now):
-            if length == 1:
-                every = pd.factorize(words)[0]
-            phrases, first, counts = _tally(words, _codes(words, now, length) if every is None else every, now, length)
-            yield pd.DataFrame({"lang": lang, "phrase": phrases, "words": length, "begun": begun[first].astype(np.int32),
-                                "slot": slot[first], "n": counts})
+            phrases, first, counts = _tally(words, text, now, length)
+            yield from _rows(lang, phrases, length, begun[first], slot[first], counts)
         # A slot may have been taken by another phrase before this one was first looked for.
         reached = levels[slot]
         known &= reached < _NEVER
@@ -97,17 +100,19 @@ def _count(lang: str, words: list[bytes], levels: np.ndarray, scan: int, shards:
 
 
 def _scan(packed, scan: int, shards: int, longest: int):
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = np.frombuffer(zlib.decompress(packed.value), np.uint8)
         held: dict[str, list[bytes]] = defaultdict(list)
+        sizes: dict[str, int] = defaultdict(int)
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["body"]):
-                words = held[lang]
-                words += _pieces(text)
-                if len(words) >= _WORDS_AT_ONCE:
+            for lang, text in zip(batch["lang"].to_pylist(), batch["body"].to_pylist()):
+                held[lang].append(text)
+                sizes[lang] += len(text) + 1
+                if sizes[lang] >= _BYTES_AT_ONCE:
+                    del sizes[lang]
                     yield from _count(lang, held.pop(lang), levels, scan, shards, longest)
-        for lang, words in held.items():
-            yield from _count(lang, words, levels, scan, shards, longest)
+        for lang, texts in held.items():
+            yield from _count(lang, texts, levels, scan, shards, longest)
 
     return count
 
@@ -138,8 +143,8 @@ def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4, shards: in
     totals, scan, newest = None, 0, 0
     while scan < newest + shards:
         shared = spark.sparkContext.broadcast(zlib.compress(levels.tobytes(), 1))
-        fresh = (dealt.where(F.col("shard") == scan % shards).select("lang", "body")
-                 .mapInPandas(_scan(shared, scan, shards, longest), _COUNTS))
+        fresh = (dealt.where(F.col("shard") == scan % shards).select("lang", F.col("body").cast("binary").alias("body"))
+                 .mapInArrow(_scan(shared, scan, shards, longest), _COUNTS))
         everything = fresh if totals is None else totals.unionByName(fresh)
         totals = everything.groupBy("lang", "phrase").agg(*[F.max(c).alias(c) for c in ("words", "begun", "slot")], F.sum("n").alias("n"))
         # Go on with the languages' sizes, phrases that have the least count, and those whose cycle isn't over.
