@@ -7,9 +7,10 @@ Intervals of prefixes are nested or apart. Sorted together, each URL sees the
 rule that began last, and that rule brings the stack of the rules around it; the
 innermost one that still covers the key is the longest match.
 
-The keys of a domain are dealt over many lanes, and the rules, which are few next
-to the URLs, are repeated in each lane. So a host with a third of all pages is
-swept by many tasks at once.
+The keys of a crowded domain are dealt over several lanes, as many as its share of
+the pages asks for, and its rules are repeated in each. So a host with a third of
+all pages is swept by many tasks at once, while the rules of all other domains are
+sent once.
 """
 
 from __future__ import annotations
@@ -60,8 +61,8 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", url: str =
     subdomains where the URL's path begins with the rule's; the longest host and path
     together win, then the longer host, then ``allow``. Returns ``page_id``, ``host``,
     ``path``, ``rule`` (null if none fits) and ``verdict`` (``default`` if none fits).
-    Null URLs have an empty host and path. ``lanes`` defaults to the session's number
-    of shuffle partitions.
+    Null URLs have an empty host and path. A domain is split once it has more than one
+    in ``lanes`` of the pages; that defaults to the session's number of shuffle partitions.
     """
     lanes = lanes or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     host, path = url_parts(url)
@@ -69,11 +70,14 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", url: str =
                         host.alias("host"), path.alias("path"))
     # The first entry, under the whole host, carries the page's own columns.
     entries = (read.select("*", F.posexplode(F.reverse(domains(F.col("host")))).alias("depth", "domain"))
-               .select("row", "domain", F.col("path").alias("key"), F.pmod(F.col("row"), F.lit(lanes)).alias("lane"),
+               .select("row", "domain", F.col("path").alias("key"),
                        F.when(F.col("depth") == 0, F.struct("page_id", "host", "path")).alias("page")))
+    crowded = _crowded(entries, pages.count(), lanes)
+    entries = (entries.join(crowded, "domain", "left")
+               .withColumn("lane", F.pmod("row", F.coalesce("lanes", F.lit(1)))).drop("lanes"))
     sweep = Window.partitionBy("domain", "lane").orderBy("key", F.col("stack").isNull()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    swept = (entries.unionByName(_stacks(rules, lanes), allowMissingColumns=True)
+    swept = (entries.unionByName(_stacks(rules, crowded), allowMissingColumns=True)
              .withColumn("open", F.last("stack", ignorenulls=True).over(sweep)).where("row is not null"))
     covering = F.filter("open", lambda rule: F.startswith(F.col("key"), rule["path"]))
     best = swept.select("row", "page", F.array_max(covering).alias("rule")).groupBy("row").agg(
@@ -82,8 +86,17 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", url: str =
                        F.coalesce("rule.verdict", F.lit(default)).alias("verdict"))
 
 
-def _stacks(rules: DataFrame, lanes: int) -> DataFrame:
-    """Each rule with the rules of its domain that enclose it, once per lane."""
+def _crowded(entries: DataFrame, pages: int, lanes: int) -> DataFrame:
+    """The domains with more than one in ``lanes`` of the pages, and how many lanes each needs.
+
+    There are at most ``lanes`` of them per label of a host, however many pages there are, so they can be broadcast.
+    """
+    needed = F.ceil(F.col("count") * lanes / F.lit(max(pages, 1)))
+    return F.broadcast(entries.groupBy("domain").count().select("domain", needed.alias("lanes")).where("lanes > 1").checkpoint())
+
+
+def _stacks(rules: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each rule with the rules of its domain that enclose it, once per lane of the domain."""
     clean = rules.select(_lower(F.coalesce("host", F.lit(""))).alias("host"), F.coalesce("path", F.lit("")).alias("path"),
                          "verdict")
     rule = F.struct((F.length("host") + F.length("path")).alias("reach"), F.length("host").alias("within"),
@@ -93,4 +106,5 @@ def _stacks(rules: DataFrame, lanes: int) -> DataFrame:
     outer = keyed.select("domain", F.col("key").alias("start"), "rule")
     return (keyed.select("domain", "key").distinct().withColumn("start", F.explode(starts))
             .join(outer, ["domain", "start"]).groupBy("domain", "key").agg(F.collect_list("rule").alias("stack"))
-            .withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long")))))
+            .join(crowded, "domain", "left")
+            .withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("lanes", F.lit(1)) - 1))).drop("lanes"))

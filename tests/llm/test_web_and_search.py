@@ -8,6 +8,7 @@ import re
 import time
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tablesync.llm import html_text, nearest, url_rules
 
@@ -115,6 +116,19 @@ def test_longest_rule_wins_as_in_a_plain_scan(spark):
     assert not re.search("Python|Pandas|Arrow", found._jdf.queryExecution().executedPlan().toString())
 
 
+def test_only_crowded_domains_repeat_their_rules(spark):
+    pages = spark.range(3000).selectExpr(
+        "id as page_id", "if(id % 3 = 0, concat('http://big.net/', id), concat('http://h', id, '.site', id, '.org/a/', id)) as url")
+    many = spark.range(20_000).selectExpr("'block' as verdict", "concat('site', id, '.org') as host", "'/a/1' as path")
+    rules = many.unionByName(url_rules.rule_table(pages, [("block", "big.net", "/1"), ("allow", "big.net", "/12")]))
+    entries = pages.select(F.explode(url_rules.domains(url_rules.url_parts()[0])).alias("domain"))
+    crowded = url_rules._crowded(entries, 3000, 30)
+    assert {r["domain"]: r["lanes"] for r in crowded.collect()} == {"net": 10, "net.big": 10, "org": 20}
+    assert url_rules._stacks(rules, crowded).count() == 20_000 + 2 * 10
+    blocked = {r["page_id"] for r in url_rules.judge(pages, rules, lanes=30).where("verdict = 'block'").collect()}
+    assert blocked == {i for i in range(3000) if str(i).startswith("1") and (i % 3 or not str(i).startswith("12"))}
+
+
 def test_search_matches_brute_force_with_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = [[float(x) for x in v] for v in rng.integers(-2, 3, (700, 4)) / 8] + [[0.5] * 4] * 200
