@@ -117,12 +117,12 @@ def _scan(packed, scan: int, shards: int, longest: int):
     return count
 
 
-def _new_slots(totals: DataFrame, least: int, longest: int) -> np.ndarray:
-    """Slots of all phrases with the least count, sent as a bitmap whose size the number of slots bounds."""
+def _slots(totals: DataFrame, least: int, longest: int) -> np.ndarray:
+    """Slots of the phrases with the least count, sent as a bitmap whose size the number of slots bounds."""
     words = (totals.where((F.col("n") >= least) & F.col("words").between(1, longest - 1))
              .groupBy(F.shiftright("slot", 5).alias("at"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 31 as int))")).alias("bits")).toPandas())
-    at, bits = words["at"].to_numpy(np.int64), words["bits"].to_numpy(np.int64)
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 31 as int))")).alias("bits")).toArrow())
+    at, bits = words["at"].to_numpy().astype(np.int64), words["bits"].to_numpy()
     return np.concatenate([at[bits >> bit & 1 == 1] * 32 + bit for bit in range(32)])
 
 
@@ -142,7 +142,7 @@ def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4, shards: in
     levels = np.full(slots, _NEVER, np.uint8)
     totals, scan, newest = None, 0, 0
     while scan < newest + shards:
-        shared = spark.sparkContext.broadcast(zlib.compress(levels.tobytes(), 1))
+        shared = spark.sparkContext.broadcast(zlib.compress(levels, 1))
         fresh = (dealt.where(F.col("shard") == scan % shards).select("lang", F.col("body").cast("binary").alias("body"))
                  .mapInArrow(_scan(shared, scan, shards, longest), _COUNTS))
         everything = fresh if totals is None else totals.unionByName(fresh)
@@ -151,10 +151,11 @@ def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4, shards: in
         totals = totals.where((F.col("words") == 0) | (F.col("n") >= least) | (F.col("begun") + shards - 1 > scan))
         totals.write.parquet(f"{folder}/totals-{scan}")
         totals = spark.read.parquet(f"{folder}/totals-{scan}")
-        reached = _new_slots(totals, least, longest)
+        shared.destroy()
+        # Phrases whose cycle ended earlier have been seen to.
+        reached = _slots(totals.where(F.col("begun") + shards > scan), least, longest)
         reached = reached[levels[reached] == _NEVER]
         if len(reached):
-            levels = levels.copy()
             levels[reached] = scan
             newest = scan + 1
         scan += 1
