@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablesync.schemas import schema_of
 from tablesync.sources import versions
@@ -118,3 +119,10 @@ def test_optional_source_without_earlier_snapshot_raises(spark, work):
     staging = VersionedTable(spark, f"{work}/stage", S)
     with pytest.raises(Exception):
         stage_optional(lambda: spark.read.schema(S).parquet(f"{work}/missing"), staging)
+
+
+def test_a_file_holds_no_more_rows_than_a_task_can_sort(spark, work):
+    table = VersionedTable(spark, f"{work}/busy")
+    table.publish(spark.range(0, 250_000, numPartitions=1).selectExpr("7 AS link_record_id"))
+    files = table.read().groupBy(F.input_file_name()).count().collect()
+    assert sum(n for _, n in files) == 250_000 and max(n for _, n in files) <= 100_000
