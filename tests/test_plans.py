@@ -56,6 +56,15 @@ def test_a_hot_link_is_split_in_a_session_built_elsewhere(spark, work):
     assert survey._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("skew=true") == 2
 
 
+def test_hot_keys_are_split_from_64_mb_on_unless_the_session_says_otherwise(spark):
+    hot_from = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(hot_from, "1MB")
+    for session in (plain, tuned):
+        jobs.extract_survey(session, data_dir("sf0.001"))
+    assert (plain.conf.get(hot_from), tuned.conf.get(hot_from)) == ("64MB", "1MB")
+
+
 def test_outages_sort_no_more_than_a_day_of_cycles_at_once(spark):
     plan = jobs.sync_outages(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     windows = [spec for spec in re.findall(r"windowspecdefinition\(([^)]*)", plan) if "cycle_ts" in spec or "last_success" in spec]
