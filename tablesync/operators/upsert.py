@@ -23,6 +23,8 @@ join over whole rows, because that join can't split a hot key:
   several source rows meet a target row.
 * ``S`` is anti-joined to the distinct keys of ``T``; what is left is inserted.
 * Rows with a NULL key part can't match, and are spread over all tasks of both joins.
+* Both joins hash the side that has one row per key. The other side, which may hold
+  millions of rows of one key, is streamed and never sorted.
 
 Every row of the result says what the merge did to it, so conflicts are counted while
 the next version is written (``plans.merges``). ``merge_stats`` counts them beforehand.
@@ -230,14 +232,14 @@ def marked_merge(target: DataFrame, source: DataFrame, spec: MergeSpec) -> DataF
               .agg(F.count(F.lit(1)).alias("__matches"), none,
                    F.max(F.struct(*_assigned(spec, spec.update, "__u_"))).alias("__row")))
     matches = F.col("__matches")
-    refreshed = _spread(t, names).join(by_key, [*names, _SPREAD], "left").select(*[
+    refreshed = _spread(t, names).join(by_key.hint("shuffle_hash"), [*names, _SPREAD], "left").select(*[
         (F.when(matches.isNotNull(), F.col(f"__row.__u_{c}")).otherwise(F.col(c)) if c in spec.update
          else F.col(c)).alias(c)
         for c in spec.columns],
         F.when(matches.isNull(), KEPT).when(matches == 1, UPDATED).otherwise(CONFLICT).alias(ACTION))
 
     target_keys = t.where(~_any_null(names)).groupBy(*names).agg(none)
-    inserted = _spread(s, names).join(target_keys, [*names, _SPREAD], "left_anti").select(
+    inserted = _spread(s, names).join(target_keys.hint("shuffle_hash"), [*names, _SPREAD], "left_anti").select(
         *_assigned(spec, spec.insert), F.lit(INSERTED).alias(ACTION))
     return refreshed.unionByName(inserted)
 

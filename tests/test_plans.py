@@ -82,3 +82,11 @@ def test_a_merge_reads_either_table_twice(spark, work):
     assert sorted(side for _, side in reads) == ["source", "source", "target", "target"], text
     # One of the target's reads is for its keys alone.
     assert sorted(columns.count(",") for columns, side in reads if side == "target") == [0, len(schema) - 1]
+
+
+def test_a_merge_joins_rows_of_a_busy_key_without_sorting(spark):
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    survey = large.createDataFrame([], FEED_SCHEMAS["survey"])
+    text = plan(marked_merge(survey, survey, merge_spec("survey")))
+    assert text.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in text, text
