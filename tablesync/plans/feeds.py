@@ -48,10 +48,12 @@ def extract_customer_links(links: DataFrame, customers: DataFrame, sites: DataFr
     """
     cust = customers.select(F.col("cust_record_id").alias("__cust"), "customer_id",
                             "customer_name", "customer_address")
-    with_customer = links.join(cust, links["cust_record_id"] == cust["__cust"], "left")
+    from_customer = F.col("service_id").isin(*CUSTOMER_ADDRESS_SERVICES)
+    # Most links take their site's address, so the customer's isn't carried through the next join for them.
+    with_customer = links.join(cust, links["cust_record_id"] == cust["__cust"], "left").withColumn(
+        "customer_address", F.when(from_customer, F.col("customer_address")))
     with_site = join_site_for_service(with_customer, sites,
                                       ["address", "contact_person_name", "contact_no"])
-    from_customer = F.col("service_id").isin(*CUSTOMER_ADDRESS_SERVICES)
     return with_site.select(
         "location_name", "link_id", "customer_id", "customer_name",
         link_label(F.col("link_name"), F.col("link_id")).alias("link_name"),

@@ -49,7 +49,6 @@ def report_rejected_keys(target: VersionedTable, base: DataFrame, source: DataFr
 def publish_merge(target: VersionedTable, base: DataFrame, source: DataFrame, spec: MergeSpec,
                   tag: str | None = None) -> tuple[MergeStats, Version | None]:
     """Write ``base`` merged with ``source`` and publish it, unless a target row met several source rows."""
-    source, spec = pin_deduplicated(target, source, spec)
     counts = Observation(f"merge_{spec.name}")
     merged = marked_merge(base, source, spec).observe(counts, *action_counts()).select(*spec.columns)
     written = target.write(merged, tag=tag)
@@ -82,8 +81,7 @@ def pin_deduplicated(target: VersionedTable, source: DataFrame,
                      spec: MergeSpec) -> tuple[DataFrame, MergeSpec]:
     """Write the one-row-per-key source once, beside the target, for repeated use.
 
-    Both halves of the merge, and every later run, then read the same reduced snapshot
-    instead of sorting the source again each time.
+    Every run then reads the same reduced snapshot instead of sorting the source again each time.
     """
     if not spec.dedupe:
         return source, spec

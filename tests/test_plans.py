@@ -90,3 +90,17 @@ def test_a_merge_joins_rows_of_a_busy_key_without_sorting(spark):
     survey = large.createDataFrame([], FEED_SCHEMAS["survey"])
     text = plan(marked_merge(survey, survey, merge_spec("survey")))
     assert text.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in text, text
+
+
+def test_a_merge_of_one_row_per_key_shuffles_the_source_once(spark, work):
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    master = read_table(spark, data_dir("sf0.001"), "billing_customer")
+    for side in ("target", "source"):
+        master.write.parquet(f"{work}/{side}")
+    target, source = (large.read.schema(master.schema).parquet(f"{work}/{side}") for side in ("target", "source"))
+    merged = marked_merge(target, source, merge_spec("billing_customers", dedupe=True))
+    merged.collect()
+    text = plan(merged).split("Initial Plan")[0]
+    # Whole target rows, the target's keys and the source; both joins share the last.
+    assert (len(re.findall(r"[-:] Exchange hash", text)), text.count("ReusedExchange")) == (3, 1), text

@@ -126,3 +126,13 @@ def test_a_file_holds_no_more_rows_than_a_task_can_sort(spark, work):
     table.publish(spark.range(0, 250_000, numPartitions=1).selectExpr("7 AS link_record_id"))
     files = table.read().groupBy(F.input_file_name()).count().collect()
     assert sum(n for _, n in files) == 250_000 and max(n for _, n in files) <= 100_000
+
+
+def test_versions_are_packed_tightly_unless_the_session_names_a_codec(spark, work):
+    plain, tuned = spark.newSession(), spark.newSession()
+    plain.conf.unset(versions.CODEC)
+    tuned.conf.set(versions.CODEC, "gzip")
+    for session, codec in ((plain, "zstd"), (tuned, "gz")):
+        table = VersionedTable(session, f"{work}/{codec}")
+        table.publish(session.range(10))
+        assert all(f".{codec}.parquet" in name for name in table.read().inputFiles())
