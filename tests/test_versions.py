@@ -136,3 +136,19 @@ def test_versions_are_packed_tightly_unless_the_session_names_a_codec(spark, wor
         table = VersionedTable(session, f"{work}/{codec}")
         table.publish(session.range(10))
         assert all(f".{codec}.parquet" in name for name in table.read().inputFiles())
+
+
+def test_versions_are_written_by_small_tasks_whatever_the_session_shuffles_by(spark, work):
+    few = spark.newSession()
+    few.conf.set("spark.sql.shuffle.partitions", "1")
+    few.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    few.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1KB")
+    counted = VersionedTable(few, f"{work}/counted").publish(few.range(10_000).groupBy(F.col("id") % 1000).count().toDF("key", "rows"))
+    assert len(few.read.parquet(counted.path).inputFiles()) > 1
+    # Each file counts as 4 MB when Spark deals them to tasks.
+    many = few.range(0, 640, numPartitions=64)
+    copied = VersionedTable(few, f"{work}/copied")
+    copied.publish(copied.read(copied.publish(many)))
+    assert len(copied.read().inputFiles()) >= 8
+    assert few.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+    assert few.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1KB"
